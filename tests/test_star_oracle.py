@@ -1,0 +1,53 @@
+"""The star tables and dashboard reports against reference SQL at sf0.01 and on odd rows."""
+
+import pytest
+from oracle import assert_same_rows, duck
+
+from starmart.plans import dashboard as D
+from starmart.plans import star as S
+from starmart.plans import star_sql as Q
+
+CASES = [
+    (D.run_top_products, Q.TOP_PRODUCTS_SQL, True),
+    (D.run_monthly_sales, Q.MONTHLY_SALES_SQL, True),
+    (D.run_orders_by_price_category, Q.ORDERS_BY_PRICE_CATEGORY_SQL, True),
+    (D.run_sales_by_season, Q.SALES_BY_SEASON_SQL, True),
+    (D.run_orders_by_shipper, Q.ORDERS_BY_SHIPPER_SQL, True),
+    (D.run_top_products_daily, Q.TOP_PRODUCTS_DAILY_SQL, True),
+    (D.run_monthly_sales_daily, Q.MONTHLY_SALES_DAILY_SQL, True),
+    (D.run_orders_by_price_category_daily, Q.ORDERS_BY_PRICE_CATEGORY_DAILY_SQL, True),
+    (D.run_sales_by_season_daily, Q.SALES_BY_SEASON_DAILY_SQL, True),
+    (D.run_orders_by_shipper_daily, Q.ORDERS_BY_SHIPPER_DAILY_SQL, True),
+    (D.run_distinct_orders_by_shipper, Q.DISTINCT_ORDERS_BY_SHIPPER_SQL, True),
+    (D.run_distinct_orders_by_price_category, Q.DISTINCT_ORDERS_BY_PRICE_CATEGORY_SQL, True),
+]
+
+
+@pytest.mark.parametrize("run,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_report_matches_sql(spark, run, sql, ordered, which, sf001, odd):
+    src = sf001 if which == "sf0.01" else odd
+    assert_same_rows(run(spark, src), duck(src), sql, ordered=ordered)
+
+
+TABLE_CASES = [
+    (S.run_dim_customers, Q.DIM_CUSTOMERS_SQL),
+    (S.run_dim_shippers, Q.DIM_SHIPPERS_SQL),
+    (S.run_dim_employees, Q.DIM_EMPLOYEES_SQL),
+    (S.run_dim_products, Q.DIM_PRODUCTS_SQL),
+    (S.run_dim_date, Q.DIM_DATE_SQL),
+    (S.run_dim_date_daily, Q.DIM_DATE_DAILY_SQL),
+]
+
+
+@pytest.mark.parametrize("run,sql", TABLE_CASES, ids=[c[0].__name__ for c in TABLE_CASES])
+def test_dimension_matches_sql(spark, run, sql, odd):
+    assert_same_rows(run(spark, odd), duck(odd), sql)
+
+
+def test_star_schema_build_matches_sql(spark, sf001):
+    assert_same_rows(S.run_star_schema_build(spark, sf001), duck(sf001), Q.STAR_SCHEMA_BUILD_SQL)
+
+
+def test_star_schema_build_daily_matches_sql(spark, odd):
+    assert_same_rows(S.run_star_schema_build_daily(spark, odd), duck(odd), Q.STAR_SCHEMA_BUILD_DAILY_SQL)

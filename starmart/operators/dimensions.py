@@ -24,7 +24,7 @@ DIM_EMPLOYEES_COLUMNS = ["employeesId", "first_name", "last_name", "birth_date",
 DIM_DATE_COLUMNS = ["datedId", "order_date", "den", "mesiac", "rok", "sezona", "den_v_tyzdni"]
 
 
-def customer_columns(df: DataFrame) -> DataFrame:
+def customer_columns(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Rename customer columns to the dimension's names, moving country before postal code."""
     return df.select(
         F.col("CustomerId").cast("bigint").alias("customerId"),
@@ -34,6 +34,7 @@ def customer_columns(df: DataFrame) -> DataFrame:
         F.col("City").alias("city"),
         F.col("Country").alias("country"),
         F.col("PostalCode").alias("postal_code"),
+        *extra,
     )
 
 
@@ -50,13 +51,14 @@ def dim_shippers(shippers: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def employee_columns(df: DataFrame, as_of: dt.date | str) -> DataFrame:
+def employee_columns(df: DataFrame, as_of: dt.date | str, extra: tuple[str, ...] = ()) -> DataFrame:
     return df.select(
         F.col("EmployeeId").alias("employeesId"),
         F.col("FirstName").alias("first_name"),
         F.col("LastName").alias("last_name"),
         F.col("BirthDate").cast("timestamp_ntz").alias("birth_date"),
         age_band("BirthDate", as_of).alias("age_group"),
+        *extra,
     )
 
 
@@ -66,11 +68,12 @@ def dim_employees(employees: DataFrame, as_of: dt.date | str) -> DataFrame:
 
 
 def product_columns(
-    products: DataFrame, categories: DataFrame, suppliers: DataFrame
+    products: DataFrame, categories: DataFrame, suppliers: DataFrame, extra: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Products with category and supplier names flattened in and the price banded.
+    """Product rows with category and supplier names flattened in and the price banded.
 
     Unmatched categories or suppliers keep the product with a default name.
+    Columns named in ``extra`` are carried through unchanged.
     """
     cat = categories.select(F.col("CategoryId").alias("_cat_id"), F.col("CategoryName").alias("_cat_name"))
     sup = suppliers.select(F.col("SupplierId").alias("_sup_id"), F.col("SupplierName").alias("_sup_name"))
@@ -85,6 +88,7 @@ def product_columns(
             F.coalesce(F.col("_sup_name"), F.lit(UNKNOWN_SUPPLIER)).alias("supplier_name"),
             price.alias("price"),
             price_band(price).alias("price_category"),
+            *extra,
         )
     )
 

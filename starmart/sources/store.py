@@ -76,11 +76,11 @@ class Store:
         return self.point(table, self.write_version(df, table))
 
     def append(self, df: DataFrame, table: str) -> DataFrame:
-        """Append ``df`` as a new part of ``table`` (created on first use)."""
-        base = f"{self.root}/{table}/appended"
-        df.write.mode("append").parquet(base)
+        """Append ``df`` to ``table``, creating the table from ``df`` on first use."""
         if not self.exists(table):
-            self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet LOCATION '{base}'")
+            return self.publish(df, table)
+        columns = self.table(table).columns
+        df.select(*columns).write.mode("append").insertInto(self.name(table))
         self.spark.catalog.refreshTable(f"{self.database}.{table}")
         return self.table(table)
 

@@ -103,7 +103,27 @@ def daily_fact_table(facts: DataFrame) -> DataFrame:
     return facts.select(*FACT_COLUMNS)
 
 
-def expand_order_grain(facts: DataFrame) -> DataFrame:
-    """The as-written fact: each day-grain row once per calendar row of its date."""
+def expansion_factor(days: DataFrame) -> float:
+    """Expected repeats per line at order grain, sum(n^2) / sum(n) over per-day order counts.
+
+    ``days`` is the per-day count table (one row per date), so this is a small aggregate.
+    """
+    n = F.col("n_orders").cast("double")
+    value = days.where(F.col("order_date").isNotNull()).agg(F.sum(n * n) / F.sum(n)).first()[0]
+    return float(value or 1.0)
+
+
+def expand_order_grain(facts: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The as-written fact: each day-grain row once per calendar row of its date.
+
+    The rows to expand are small compared with the result, so adaptive
+    execution may pack them into very few partitions; they are first spread by
+    a hash of the line key over ``partitions`` partitions so that the
+    expansion and the write run in parallel.
+    """
+    spark = facts.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     date_id = F.explode(F.sequence(F.col("first_id"), F.col("first_id") + F.col("weight") - 1))
-    return facts.select(*[date_id.alias(c) if c == "date_id" else F.col(c) for c in FACT_COLUMNS])
+    return facts.repartition(n, "orderdetails_id").select(
+        *[date_id.alias(c) if c == "date_id" else F.col(c) for c in FACT_COLUMNS]
+    )

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import dimensions as dims
-from starmart.operators.facts import daily_fact_table, day_facts, expand_order_grain
+from starmart.operators.facts import daily_fact_table, day_facts, expand_order_grain, expansion_factor
 from starmart.schemas import STAGING_SPECS
 from starmart.sources.store import StagingArea, Store
 from starmart.sources.tables import Sources
@@ -31,13 +31,20 @@ class Star:
     dim_products: DataFrame
     dim_date: DataFrame
     day_calendar: DataFrame
+    days: DataFrame
     facts: DataFrame
     date_grain: str
 
     def fact_table(self) -> DataFrame:
-        """The fact as a table at the star's grain (expanded at order grain)."""
+        """The fact as a table at the star's grain (expanded at order grain).
+
+        At order grain the output partitions scale with the expected number of
+        repeats per line (capped), so each task writes a bounded share.
+        """
         if self.date_grain == "order":
-            return expand_order_grain(self.facts)
+            base = int(self.facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            spread = min(64, max(1, round(expansion_factor(self.days) / 16)))
+            return expand_order_grain(self.facts, base * spread)
         return daily_fact_table(self.facts)
 
     @property
@@ -70,6 +77,7 @@ def build_star(staging: dict[str, DataFrame], as_of: dt.date | str = DEFAULT_AS_
         dim_products=d_prod,
         dim_date=dims.dim_date(staging["orders"], date_grain),
         day_calendar=dims.dim_date(staging["orders"], "day"),
+        days=dims.order_days(staging["orders"]),
         facts=facts,
         date_grain=date_grain,
     )

@@ -7,10 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.functions import csvline
 from starmart.schemas import TableSpec
-
-_TYPED = {"bigint": csvline.as_bigint, "int": csvline.as_int, "timestamp_ntz": csvline.as_timestamp_ntz}
+from starmart.sources.landing import load_continue, load_strict, spec_fields
 
 # Never present in data; marks "no null marker" so that a quoted empty field
 # reads as the empty string while an unquoted empty field reads as null.
@@ -46,9 +44,9 @@ def export_csv(df: DataFrame, path: str) -> None:
 def read_csv_text(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     """Read CSV files with one header line as string columns bound by position.
 
-    Doubled quotes inside quotes are one quote; an unquoted empty field is
-    null and a quoted empty field is the empty string. A malformed row gets
-    its raw text in ``_corrupt_record``.
+    Doubled quotes inside quotes are one quote, quoted values may span lines,
+    an unquoted empty field is null and a quoted empty field is the empty
+    string. A malformed row gets its raw text in ``_corrupt_record``.
     """
     schema = T.StructType(
         [T.StructField(n, T.StringType()) for n in names] + [T.StructField("_corrupt_record", T.StringType())]
@@ -63,38 +61,25 @@ def read_csv_text(spark: SparkSession, path: str, names: list[str]) -> DataFrame
     )
 
 
-def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Cast string columns to the spec's types and add ``_error`` naming every
-    value that does not parse or is longer than its declared length."""
-    out, problems = [], []
-    for c in spec.columns:
-        raw = F.col(c.name)
-        if c.type == "string":
-            value = raw
-            if c.max_length is not None:
-                problems.append(F.when(F.char_length(raw) > c.max_length, F.lit(f"{c.name} too long")))
-        else:
-            parse = _TYPED.get(c.type)
-            value = parse(raw)[0] if parse else raw.try_cast(c.type)
-            problems.append(F.when(raw.isNotNull() & value.isNull(), F.lit(f"{c.name} not a {c.type}")))
-        out.append(value.alias(c.name))
-    err = F.concat_ws("; ", *problems)
-    malformed = F.when(F.col("_corrupt_record").isNotNull(), F.lit("malformed row"))
-    error = F.coalesce(malformed, F.when(err != "", err))
-    return df.select(*out, "_corrupt_record", error.alias("_error"))
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(FileName, LineNo, Line) of every file under ``path``; each file is read whole and numbered."""
+    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+    return files.select(
+        F.col("_metadata.file_path").alias("FileName"), F.posexplode(F.split("value", "\n")).alias("_pos", "Line")
+    ).select("FileName", (F.col("_pos") + 1).cast("bigint").alias("LineNo"), "Line")
 
 
 def load_csv_continue(spark: SparkSession, path: str, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """(typed good rows, rejected rows with raw text and reason); bad rows never stop the load."""
-    checked = conform(read_csv_text(spark, path, spec.names), spec)
-    good = checked.where(F.col("_error").isNull()).select(*spec.names)
-    rejects = checked.where(F.col("_error").isNotNull()).select("_corrupt_record", "_error")
-    return good, rejects
+    """(typed good rows, rejected lines with file, line number, text and reason).
+
+    Fields bind by position after one header line per file. A line is
+    rejected when it is malformed, has the wrong number of fields, holds a
+    value that does not parse, or text longer than the declared length.
+    """
+    good, rejected = load_continue(read_text_lines(spark, path), None, spec_fields(spec))
+    return good.drop("FileName", "LineNo"), rejected
 
 
 def load_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Typed rows; evaluating the result fails on the first bad row."""
-    checked = conform(read_csv_text(spark, path, spec.names), spec)
-    fail = F.raise_error(F.concat(F.lit("bad CSV row: "), F.col("_error")))
-    guarded = [F.when(F.col("_error").isNull(), F.col(n)).otherwise(fail).alias(n) for n in spec.names]
-    return checked.select(*guarded)
+    """Typed rows of CSV files; raises ``LoadRejected`` without loading anything if a line is bad."""
+    return load_strict(read_text_lines(spark, path), None, spec_fields(spec))

@@ -23,13 +23,24 @@ def _weighted(x: str, weight: str | None) -> Column:
     return F.col(x) if weight is None else F.col(x) * F.col(weight)
 
 
+def _per_key(fact: DataFrame, key: str, measure: Column) -> DataFrame:
+    """Aggregate the fact by its dimension key before joining the dimension.
+
+    Each report joins many fact rows to one dimension row and then sums, so
+    summing per key first gives the same totals while the join (and any
+    shuffle it needs) sees one row per key instead of one per fact row.
+    """
+    return fact.groupBy(key).agg(measure.alias("_part"))
+
+
 def top_products(fact: DataFrame, dim_products: DataFrame, k: int = 10, weight: str | None = None) -> DataFrame:
     """The ``k`` product names with the most units; ties by name, nulls last."""
     names = dim_products.select(F.col("productsId").alias("product_id"), "product_name")
     return (
-        fact.join(names, "product_id")
+        _per_key(fact, "product_id", F.sum(_weighted("quantity", weight)))
+        .join(names, "product_id")
         .groupBy("product_name")
-        .agg(F.sum(_weighted("quantity", weight)).cast("bigint").alias("total_quantity"))
+        .agg(F.sum("_part").cast("bigint").alias("total_quantity"))
         .orderBy(F.col("total_quantity").desc_nulls_last(), F.col("product_name").asc_nulls_last())
         .limit(k)
     )
@@ -39,9 +50,10 @@ def monthly_sales(fact: DataFrame, dim_date: DataFrame, weight: str | None = Non
     """Revenue by calendar year and month, oldest first."""
     cal = dim_date.select(F.col("datedId").alias("date_id"), "rok", "mesiac")
     return (
-        fact.join(cal, "date_id")
+        _per_key(fact, "date_id", F.sum(_weighted("total_price", weight)))
+        .join(cal, "date_id")
         .groupBy("rok", "mesiac")
-        .agg(F.sum(_weighted("total_price", weight)).cast("decimal(31,0)").alias("monthly_sales"))
+        .agg(F.sum("_part").cast("decimal(31,0)").alias("monthly_sales"))
         .orderBy(F.col("rok").asc_nulls_last(), F.col("mesiac").asc_nulls_last())
     )
 
@@ -51,12 +63,19 @@ def orders_by_price_category(
 ) -> DataFrame:
     """Fact rows (or distinct orders) per price band, largest first."""
     bands = dim_products.select(F.col("productsId").alias("product_id"), "price_category")
-    measure = F.count_distinct("order_id") if distinct_orders else F.sum(_w(weight))
-    return (
-        fact.join(bands, "product_id")
-        .groupBy("price_category")
-        .agg(measure.cast("bigint").alias("total_orders"))
-        .orderBy(F.col("total_orders").desc_nulls_last(), F.col("price_category").asc_nulls_last())
+    if distinct_orders:
+        # An order counts once per band however many of its products share the band.
+        counted = (
+            fact.select("product_id", "order_id").distinct().join(bands, "product_id")
+            .groupBy("price_category").agg(F.count_distinct("order_id").alias("_n"))
+        )
+    else:
+        counted = (
+            _per_key(fact, "product_id", F.sum(_w(weight))).join(bands, "product_id")
+            .groupBy("price_category").agg(F.sum("_part").alias("_n"))
+        )
+    return counted.select("price_category", F.col("_n").cast("bigint").alias("total_orders")).orderBy(
+        F.col("total_orders").desc_nulls_last(), F.col("price_category").asc_nulls_last()
     )
 
 
@@ -64,9 +83,10 @@ def sales_by_season(fact: DataFrame, dim_date: DataFrame, weight: str | None = N
     """Revenue per season over all years, largest first."""
     cal = dim_date.select(F.col("datedId").alias("date_id"), "sezona")
     return (
-        fact.join(cal, "date_id")
+        _per_key(fact, "date_id", F.sum(_weighted("total_price", weight)))
+        .join(cal, "date_id")
         .groupBy("sezona")
-        .agg(F.sum(_weighted("total_price", weight)).cast("decimal(31,0)").alias("total_sales"))
+        .agg(F.sum("_part").cast("decimal(31,0)").alias("total_sales"))
         .orderBy(F.col("total_sales").desc_nulls_last(), F.col("sezona").asc_nulls_last())
     )
 
@@ -76,12 +96,18 @@ def orders_by_shipper(
 ) -> DataFrame:
     """Fact rows (or distinct orders) per shipper name, largest first."""
     names = dim_shippers.select(F.col("shippersId").alias("shipper_id"), "shipper_name")
-    measure = F.count_distinct("order_id") if distinct_orders else F.sum(_w(weight))
-    return (
-        fact.join(names, "shipper_id")
-        .groupBy("shipper_name")
-        .agg(measure.cast("bigint").alias("total_orders"))
-        .orderBy(F.col("total_orders").desc_nulls_last(), F.col("shipper_name").asc_nulls_last())
+    if distinct_orders:
+        counted = (
+            fact.select("shipper_id", "order_id").distinct().join(names, "shipper_id")
+            .groupBy("shipper_name").agg(F.count_distinct("order_id").alias("_n"))
+        )
+    else:
+        counted = (
+            _per_key(fact, "shipper_id", F.sum(_w(weight))).join(names, "shipper_id")
+            .groupBy("shipper_name").agg(F.sum("_part").alias("_n"))
+        )
+    return counted.select("shipper_name", F.col("_n").cast("bigint").alias("total_orders")).orderBy(
+        F.col("total_orders").desc_nulls_last(), F.col("shipper_name").asc_nulls_last()
     )
 
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from starmart.functions.money import line_total
 from starmart.operators.current import LINE_COLUMNS, latest_by_key, unique_orders
@@ -65,38 +64,46 @@ def upsert_lines_stream(lines: DataFrame, root: str, checkpoint: str) -> DataFra
     return current.table()
 
 
-def first_arrivals(lines: DataFrame) -> DataFrame:
-    """Drop repeated order lines: only the first arrival of each OrderDetailId passes.
+def first_arrival_state(lines: DataFrame) -> DataFrame:
+    """Per line, its earliest row and the time of the last micro-batch that touched it.
 
-    Arbitrary per-key state (one flag per line seen) is kept in the state
-    store; within a micro-batch the earliest extract of a new line wins.
+    ``current_timestamp()`` is the micro-batch time, recorded in the offset
+    log, so it is the same when a batch is replayed. The earliest row is
+    chosen by (ExtractedAt, arrival), so a copy arriving later never replaces
+    it. In update mode a line is emitted whenever a batch touches it; it is a
+    first arrival exactly when its earliest row arrived in that batch.
     """
-    columns = list(LINE_COLUMNS)
+    tagged = lines.withColumn("_arrived", F.current_timestamp())
+    first = F.min_by(
+        F.struct(*[F.col(c) for c in LINE_COLUMNS if c != "OrderDetailId"], F.col("_arrived")),
+        F.struct(F.col("ExtractedAt"), F.col("_arrived")),
+    )
+    return tagged.groupBy("OrderDetailId").agg(first.alias("_first"), F.max("_arrived").alias("_touched"))
+
+
+class FirstArrivals:
+    """Appends each line's first arrival to an output table exactly once."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.log = BatchCommitLog(spark, root)
 
-    def keep_first_arrival(key, frames, state):
-        if state.exists:
-            for _ in frames:
-                pass
+    def emit(self, batch: DataFrame, batch_id: int) -> None:
+        if self.log.is_committed(batch_id):
             return
-        best = None
-        for frame in frames:
-            if len(frame):
-                first = frame.sort_values("ExtractedAt", kind="stable").head(1)
-                if best is None or first["ExtractedAt"].iloc[0] < best["ExtractedAt"].iloc[0]:
-                    best = first
-        if best is not None:
-            state.update((True,))
-            yield best[columns]
-
-    return lines.groupBy("OrderDetailId").applyInPandasWithState(
-        keep_first_arrival, LINE_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
+        new = batch.where(F.col("_first._arrived") == F.col("_touched")).select(
+            "OrderDetailId", *[F.col(f"_first.{c}").alias(c) for c in LINE_COLUMNS if c != "OrderDetailId"]
+        )
+        self.log.write(batch_id, {"lines": new})
+
+    def table(self) -> DataFrame:
+        return self.log.read("lines", LINE_SCHEMA)
 
 
-def dedup_lines_stream(lines: DataFrame, output: str, checkpoint: str) -> DataFrame:
-    """Append first arrivals to a Parquet table exactly once (file sink with its own log)."""
-    run_to_end(first_arrivals(lines).writeStream.format("parquet").option("path", output), checkpoint)
-    return lines.sparkSession.read.schema(LINE_SCHEMA).parquet(output)
+def dedup_lines_stream(lines: DataFrame, root: str, checkpoint: str) -> DataFrame:
+    """Pass on only the first arrival of each order line; returns the output table."""
+    out = FirstArrivals(lines.sparkSession, root)
+    run_to_end(first_arrival_state(lines).writeStream.outputMode("update").foreachBatch(out.emit), checkpoint)
+    return out.table()
 
 
 class DailyRevenue:

@@ -45,7 +45,7 @@ def test_incremental_fact_load_survives_stop_and_restart(spark, tmp_path):
     first = L.LandedFactLoader(spark, root, src.landing_lines, src)
     days = first.pending_days()
     assert len(days) > 2
-    first.run(max_days=2)
+    first.run(max_days=2, days_per_commit=1)
     first.load_day(days[2], stop_before_commit=True)
     resumed = L.LandedFactLoader(spark, root, src.landing_lines, src)
     assert resumed.pending_days() == days[2:]

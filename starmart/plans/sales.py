@@ -135,17 +135,21 @@ def cumulative_monthly_revenue(lines: DataFrame) -> DataFrame:
 
 
 def product_share_in_category(lines: DataFrame, categories: DataFrame) -> DataFrame:
+    """Revenue per product, its share of the category total and its rank in the category.
+
+    Category totals are a grouped aggregate joined back; only the rank needs
+    the products of one category ordered together (a products-sized input).
+    """
     per_product = (
         with_category_name(lines, categories)
         .groupBy(F.col("ProductId").alias("product_id"), "category_name")
         .agg(_revenue())
     )
-    cat = Window.partitionBy("category_name")
-    total = F.sum("revenue").over(cat)
-    ranked = F.rank().over(cat.orderBy(F.col("revenue").desc_nulls_last()))
-    return per_product.select(
-        "product_id", "category_name", "revenue",
-        F.when(total != 0, F.col("revenue").cast("double") / total.cast("double")).alias("share"),
+    totals = per_product.groupBy("category_name").agg(F.sum("revenue").alias("_total"))
+    ranked = F.rank().over(Window.partitionBy("category_name").orderBy(F.col("revenue").desc_nulls_last()))
+    share = F.when(F.col("_total") != 0, F.col("revenue").cast("double") / F.col("_total").cast("double"))
+    return per_product.join(totals, "category_name").select(
+        "product_id", "category_name", "revenue", share.alias("share"),
         F.when(F.col("revenue").isNotNull(), ranked).cast("int").alias("rank_in_category"),
     )
 

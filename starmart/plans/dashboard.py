@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans.star import DEFAULT_AS_OF, Star, star_from_sources
+from starmart.operators.keys import union_all
+from starmart.plans.star import DEFAULT_AS_OF, Star, run_pipeline, star_from_sources
 from starmart.sources.store import Store
 
 
@@ -198,8 +199,6 @@ def run_dashboard_refresh(spark: SparkSession, source_dir: str, store: Store | N
 
     Returns one row per written table with the number of rows it holds.
     """
-    from starmart.plans.star import run_pipeline
-
     store = store or Store(spark)
     tables = run_pipeline(spark, source_dir, store, DEFAULT_AS_OF, "order")
     paths = {name: store.write_version(df, name) for name, df in dashboard_from_tables(tables).items()}
@@ -210,6 +209,4 @@ def run_dashboard_refresh(spark: SparkSession, source_dir: str, store: Store | N
         )
         for name in tables
     ]
-    from starmart.operators.keys import union_all
-
     return union_all(counts)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.schemas import TableSpec
-from starmart.sources.landing import load_continue, load_strict, spec_fields
+from starmart.sources.landing import field_parser, load_continue, load_strict, spec_fields
 
 # Never present in data; marks "no null marker" so that a quoted empty field
 # reads as the empty string while an unquoted empty field reads as null.
@@ -61,6 +61,23 @@ def read_csv_text(spark: SparkSession, path: str, names: list[str]) -> DataFrame
     )
 
 
+def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Coerce text columns to the spec's types and add ``_error``.
+
+    Numbers and timestamps parse strictly (``"1,5"`` is not a number),
+    decimals round halves up to the declared scale, and ``_error`` names every
+    column whose value does not parse or is longer than its declared length,
+    comma-joined in column order; it is null for a loadable row.
+    """
+    values, problems = [], []
+    for c in spec.columns:
+        value, ok = field_parser((c.name, c.type, c.max_length))(F.col(c.name).cast("string"))
+        values.append(value.alias(c.name))
+        problems.append(F.when(~ok, F.lit(c.name)))
+    joined = F.concat_ws(",", *problems)
+    return df.select(*values, F.when(joined != "", joined).alias("_error"))
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """(FileName, LineNo, Line) of every file under ``path``; each file is read whole and numbered."""
     files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)

@@ -218,3 +218,20 @@ def test_scd_type2_and_as_of(spark, batches):
     priced = versions_as_of(rows, versions, F.col("ProductId"), F.col("d"))
     assert sorted((r.d, r.price) for r in priced.collect()) == [
         (dt.date(2024, 6, 1), 10), (dt.date(2025, 1, 31), 10), (dt.date(2025, 2, 1), 25)]
+
+
+def test_conform_flags_unparsable_and_long_values(spark):
+    from starmart.schemas import Column, TableSpec
+    from starmart.sources.csv_files import conform
+
+    spec = TableSpec("items", (Column("id", "bigint"), Column("name", "string", 8), Column("price", "decimal(10,0)")))
+    raw = spark.createDataFrame(
+        [("1", "ok", "2.5"), ("x", "ninechars", "1,5"), (None, None, None), ("9223372036854775808", "", "19.5")],
+        "id string, name string, price string")
+    got = _rows(conform(raw, spec))
+    assert got == [
+        (1, "ok", Decimal(3), None),
+        (None, "ninechars", None, "id,name,price"),
+        (None, None, None, None),
+        (None, "", Decimal(20), "id"),
+    ]

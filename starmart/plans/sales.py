@@ -423,7 +423,7 @@ hdr AS (
 lines AS (
   SELECT c.OrderDetailId, c.OrderId, c.ProductId, c.Quantity, h.CustomerId, h.EmployeeId, h.ShipperId,
          h.OrderDate, p.Price, p.CategoryId, p.SupplierId, c.Quantity * p.Price AS revenue,
-         year(h.OrderDate) AS rok, month(h.OrderDate) AS mesiac
+         CAST(year(h.OrderDate) AS INTEGER) AS rok, CAST(month(h.OrderDate) AS INTEGER) AS mesiac
   FROM cur c JOIN hdr h ON c.OrderId = h.OrderId JOIN products p ON c.ProductId = p.ProductId
   WHERE c.Quantity IS NOT NULL AND h.OrderDate IS NOT NULL)
 """
@@ -560,7 +560,7 @@ EXTRACTION_LAG_REPORT_SQL = """
 WITH o AS (
   SELECT *, date_diff('second', OrderDate, ExtractedAt) AS lag FROM order_headers WHERE OrderDate IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY OrderId ORDER BY ExtractedAt) = 1)
-SELECT year(OrderDate) AS rok, month(OrderDate) AS mesiac, COUNT(*) AS orders,
+SELECT CAST(year(OrderDate) AS INTEGER) AS rok, CAST(month(OrderDate) AS INTEGER) AS mesiac, COUNT(*) AS orders,
        COUNT(*) FILTER (WHERE lag > 2592000) AS late_orders, CAST(floor(max(lag) / 86400) AS BIGINT) AS max_lag_days,
        CAST(COUNT(*) FILTER (WHERE lag > 2592000) AS DOUBLE) / COUNT(*) AS late_share
 FROM o GROUP BY 1, 2"""

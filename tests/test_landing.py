@@ -4,7 +4,7 @@ from collections import Counter
 
 import duckdb
 import pytest
-from csv_reference import parse_file_lines
+from csv_plain_parser import parse_file_lines
 from oracle import data_dir
 
 from starmart.plans import landing as L
@@ -21,7 +21,7 @@ def _landing_rows(src):
     ("orders", ORDER_FIELDS, L.run_landing_orders_load_continue),
     ("orderdetails", DETAIL_FIELDS, L.run_landing_orderdetails_load_continue),
 ])
-def test_continue_load_matches_reference_parser(spark, which, prefix, fields, run):
+def test_continue_load_matches_plain_parser(spark, which, prefix, fields, run):
     src = data_dir(which)
     want, bad = parse_file_lines(_landing_rows(src), prefix, fields)
     got = [tuple(r) for r in run(spark, src).collect()]

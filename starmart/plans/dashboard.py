@@ -194,13 +194,14 @@ def run_distinct_orders_by_price_category(spark: SparkSession, source_dir: str)
     return orders_by_price_category(star.facts, star.dim_products, distinct_orders=True)
 
 
-def run_dashboard_refresh(spark: SparkSession, source_dir: str, store: Store | None = None) -> DataFrame:
-    """Scheduled run: rebuild the star as written, then compute and store the five reports.
+def run_dashboard_refresh(spark: SparkSession, source_dir: str, store: Store | None = None,
+                          date_grain: str = "order") -> DataFrame:
+    """Scheduled run: rebuild the star (as written by default), then compute and store the five reports.
 
     Returns one row per written table with the number of rows it holds.
     """
     store = store or Store(spark)
-    tables = run_pipeline(spark, source_dir, store, DEFAULT_AS_OF, "order")
+    tables = run_pipeline(spark, source_dir, store, DEFAULT_AS_OF, date_grain)
     paths = {name: store.write_version(df, name) for name, df in dashboard_from_tables(tables).items()}
     tables.update({name: store.point(name, path) for name, path in paths.items()})
     counts = [
@@ -210,3 +211,35 @@ def run_dashboard_refresh(spark: SparkSession, source_dir: str, store: Store | N
         for name in tables
     ]
     return union_all(counts)
+
+
+def run_dashboard_refresh_daily(spark: SparkSession, source_dir: str, store: Store | None = None) -> DataFrame:
+    """Scheduled run over the day-grain star, whose reports are not inflated by same-day orders."""
+    return run_dashboard_refresh(spark, source_dir, store, date_grain="day")
+
+
+def sales_cube(fact: DataFrame, dim_date: DataFrame, dim_products: DataFrame, dim_shippers: DataFrame) -> DataFrame:
+    """Revenue and units over year, season, price band and shipper name with every subtotal.
+
+    The fact is first reduced to one row per (date, product, shipper) key so
+    the dimension joins and the cube's grouping sets work on keys, not lines.
+    ``grouping_id`` tells subtotal rows (a null meaning "all") from null labels.
+    """
+    per_key = fact.groupBy("date_id", "product_id", "shipper_id").agg(
+        F.sum("total_price").alias("_revenue"), F.sum("quantity").alias("_units")
+    )
+    cal = dim_date.select(F.col("datedId").alias("date_id"), "rok", "sezona")
+    bands = dim_products.select(F.col("productsId").alias("product_id"), "price_category")
+    names = dim_shippers.select(F.col("shippersId").alias("shipper_id"), "shipper_name")
+    return (
+        per_key.join(cal, "date_id").join(bands, "product_id").join(names, "shipper_id")
+        .cube("rok", "sezona", "price_category", "shipper_name")
+        .agg(F.grouping_id().cast("int").alias("grouping_id"),
+             F.sum("_revenue").cast("decimal(31,0)").alias("revenue"),
+             F.sum("_units").cast("bigint").alias("units"))
+    )
+
+
+def run_sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = star_from_sources(spark, source_dir, DEFAULT_AS_OF, "day")
+    return sales_cube(star.facts, star.dim_date, star.dim_products, star.dim_shippers)

@@ -39,3 +39,12 @@ def test_dashboard_refresh_counts_match_reports(spark, sf0001, tmp_path):
     expected = {name: df.count() for name, df in lazy.tables().items()}
     expected.update({name: df.count() for name, df in dashboard.dashboard(lazy).items()})
     assert counts == expected
+
+
+def test_daily_refresh_counts_match_reports(spark, sf0001, tmp_path):
+    store = Store(spark, str(tmp_path / "store"), database="refresh_daily")
+    counts = {r.table_name: r.row_count for r in dashboard.run_dashboard_refresh_daily(spark, sf0001, store).collect()}
+    lazy = star.star_from_sources(spark, sf0001, date_grain="day")
+    expected = {name: df.count() for name, df in lazy.tables().items()}
+    expected.update({name: df.count() for name, df in dashboard.dashboard(lazy).items()})
+    assert counts == expected

@@ -51,3 +51,9 @@ def test_star_schema_build_matches_sql(spark, sf001):
 
 def test_star_schema_build_daily_matches_sql(spark, odd):
     assert_same_rows(S.run_star_schema_build_daily(spark, odd), duck(odd), Q.STAR_SCHEMA_BUILD_DAILY_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_sales_cube_matches_sql(spark, which, sf001, odd):
+    src = sf001 if which == "sf0.01" else odd
+    assert_same_rows(D.run_sales_cube(spark, src), duck(src), Q.SALES_CUBE_SQL)

@@ -117,13 +117,15 @@ def expand_order_grain(facts: DataFrame, partitions: int | None = None) -> DataF
     """The as-written fact: each day-grain row once per calendar row of its date.
 
     The rows to expand are small compared with the result, so adaptive
-    execution may pack them into very few partitions; they are first spread by
-    a hash of the line key over ``partitions`` partitions so that the
-    expansion and the write run in parallel.
+    execution may pack them into very few partitions; they are first spread
+    round-robin over ``partitions`` partitions so that the expansion and the
+    write run in parallel even when one line key has very many copies.
+    Spark sorts rows before a round-robin repartition, so a retried task
+    sends every row to the same partition again.
     """
     spark = facts.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     date_id = F.explode(F.sequence(F.col("first_id"), F.col("first_id") + F.col("weight") - 1))
-    return facts.repartition(n, "orderdetails_id").select(
+    return facts.repartition(n).select(
         *[date_id.alias(c) if c == "date_id" else F.col(c) for c in FACT_COLUMNS]
     )

@@ -83,3 +83,31 @@ def test_dim_date_incremental_keeps_old_keys(spark):
     assert dates[:base] == sorted(dates[:base])
     assert len(rows) > base
     assert all(d > dates[base - 1] or d not in dates[:base] for d in dates[base:])
+
+
+def test_incremental_fact_load_matches_independent_join(spark):
+    src = data_dir("odd")
+    rows = _landing_rows(src)
+    orders, _ = parse_file_lines(rows, "orders", ORDER_FIELDS)
+    details, _ = parse_file_lines(rows, "orderdetails", DETAIL_FIELDS)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute("CREATE TABLE o (FileName VARCHAR, LineNo BIGINT, OrderId BIGINT, CustomerId BIGINT, "
+                "EmployeeId BIGINT, OrderDate TIMESTAMP, ShipperId BIGINT)")
+    con.execute("CREATE TABLE d (FileName VARCHAR, LineNo BIGINT, OrderDetailId BIGINT, OrderId BIGINT, "
+                "ProductId BIGINT, Quantity INTEGER)")
+    if orders:
+        con.executemany("INSERT INTO o VALUES (?, ?, ?, ?, ?, ?, ?)", orders)
+    if details:
+        con.executemany("INSERT INTO d VALUES (?, ?, ?, ?, ?, ?)", details)
+    want = con.execute(f"""
+        SELECT d.OrderDetailId, d.OrderId, o.CustomerId, o.EmployeeId, d.ProductId, o.ShipperId,
+               CAST(o.OrderDate AS DATE), d.Quantity, CAST(d.Quantity * CAST(p.Price AS DECIMAL(10,0)) AS DECIMAL(21,0))
+        FROM d JOIN o ON d.OrderId = o.OrderId
+        JOIN (SELECT DISTINCT * FROM '{src}/customers.parquet') c ON o.CustomerId = c.CustomerId
+        JOIN '{src}/employees.parquet' e ON o.EmployeeId = e.EmployeeId
+        JOIN '{src}/products.parquet' p ON d.ProductId = p.ProductId
+        JOIN '{src}/shippers.parquet' s ON o.ShipperId = s.ShipperId
+        WHERE o.OrderDate IS NOT NULL""").fetchall()
+    got = L.run_landing_incremental_fact_load(spark, src).collect()
+    assert want and Counter(map(tuple, got)) == Counter(want)

@@ -106,53 +106,81 @@ def dedup_lines_stream(lines: DataFrame, root: str, checkpoint: str) -> DataFram
     return out.table()
 
 
+def line_versions_state(lines: DataFrame) -> DataFrame:
+    """Per line, every version seen (with its micro-batch time) and the last batch that touched it.
+
+    Kept by a streaming aggregation in the state store; in update mode each
+    micro-batch emits only the lines it touched.
+    """
+    tagged = lines.withColumn("_arrived", F.current_timestamp())
+    version = F.struct("ExtractedAt", "_arrived", "OrderId", "ProductId", "Quantity")
+    return tagged.groupBy("OrderDetailId").agg(
+        F.collect_list(version).alias("_versions"), F.max("_arrived").alias("_touched")
+    )
+
+
 class DailyRevenue:
     """Revenue per order date kept up to date from a stream of order lines.
 
-    Each micro-batch commits its latest lines and the recomputed totals of
-    the order dates it touches (corrections replace earlier versions; no row
-    is dropped for lateness). The result is the latest committed total per date.
+    For each line a micro-batch touches, the line's current version before
+    the batch (the latest version that arrived earlier) and after it (the
+    latest version overall) are priced; the batch commits only the per-date
+    difference. A correction therefore replaces its earlier version, no row is
+    dropped for lateness, and each batch's work is proportional to the batch.
+    The result is the sum of the committed differences per date.
     """
 
     def __init__(self, spark: SparkSession, root: str, order_headers: DataFrame, products: DataFrame):
-        self.current = CurrentLines(spark, f"{root}/lines")
-        self.log = BatchCommitLog(spark, f"{root}/daily")
+        self.log = BatchCommitLog(spark, root)
         self.orders = unique_orders(order_headers).where(F.col("OrderDate").isNotNull()).select(
             "OrderId", F.to_date("OrderDate").alias("order_date")
         )
         self.products = products.select("ProductId", "Price")
 
+    def _priced(self, versions: DataFrame, sign: int) -> DataFrame:
+        v = versions.where(F.col("_v").isNotNull() & F.col("_v.Quantity").isNotNull()).select(
+            F.col("_v.OrderId").alias("OrderId"), F.col("_v.ProductId").alias("ProductId"),
+            F.col("_v.Quantity").alias("Quantity"),
+        )
+        revenue = line_total("Quantity", "Price")
+        return v.join(self.orders, "OrderId").join(self.products, "ProductId").select(
+            "order_date",
+            (revenue * sign).alias("revenue"),
+            F.lit(sign).cast("bigint").alias("lines"),
+            F.when(revenue.isNotNull(), sign).otherwise(0).cast("bigint").alias("priced"),
+        )
+
     def update(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.is_committed(batch_id):
             return
-        latest = latest_by_key(batch, "OrderDetailId", "ExtractedAt", LINE_COLUMNS)
-        if not self.current.log.is_committed(batch_id):
-            self.current.log.write(batch_id, {"lines": latest})
-        touched = latest.join(self.orders, "OrderId").select("order_date").distinct()
-        lines = self.current.table().where(F.col("Quantity").isNotNull())
-        totals = (
-            lines.join(self.orders, "OrderId").join(F.broadcast(touched), "order_date")
-            .join(self.products, "ProductId")
+        after = batch.select(F.array_max("_versions").alias("_v"))
+        earlier = F.filter("_versions", lambda x: x["_arrived"] < F.col("_touched"))
+        before = batch.select(F.array_max(earlier).alias("_v"))
+        delta = (
+            self._priced(after, 1).unionByName(self._priced(before, -1))
             .groupBy("order_date")
-            .agg(F.sum(line_total("Quantity", "Price")).cast("decimal(31,2)").alias("revenue"),
-                 F.count(F.lit(1)).cast("bigint").alias("lines"))
-        )
-        rows = touched.join(totals, "order_date", "left").select(
-            "order_date", "revenue", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
-            F.lit(int(batch_id)).cast("bigint").alias("batch_id"),
+            .agg(F.sum("revenue").cast("decimal(31,2)").alias("revenue"),
+                 F.sum("lines").alias("lines"), F.sum("priced").alias("priced"))
         )
-        self.log.write(batch_id, {"totals": rows})
+        self.log.write(batch_id, {"delta": delta})
 
     def table(self) -> DataFrame:
-        log = self.log.read("totals", "order_date date, revenue decimal(31,2), lines bigint, batch_id bigint")
-        latest = latest_by_key(log, "order_date", "batch_id", ["order_date", "revenue", "lines", "batch_id"])
-        return latest.where(F.col("lines") > 0).select("order_date", "revenue", "lines")
+        deltas = self.log.read("delta", "order_date date, revenue decimal(31,2), lines bigint, priced bigint")
+        totals = deltas.groupBy("order_date").agg(
+            F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"), F.sum("priced").alias("priced")
+        )
+        return totals.where(F.col("lines") > 0).select(
+            "order_date",
+            F.when(F.col("priced") > 0, F.col("revenue")).cast("decimal(31,2)").alias("revenue"),
+            F.col("lines").cast("bigint").alias("lines"),
+        )
 
 
 def daily_revenue_stream(lines: DataFrame, order_headers: DataFrame, products: DataFrame,
                          root: str, checkpoint: str) -> DataFrame:
     daily = DailyRevenue(lines.sparkSession, root, order_headers, products)
-    run_to_end(lines.writeStream.foreachBatch(daily.update), checkpoint)
+    writer = line_versions_state(lines).writeStream.outputMode("update").foreachBatch(daily.update)
+    run_to_end(writer, checkpoint)
     return daily.table()
 
 

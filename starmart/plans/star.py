@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators import dimensions as dims
 from starmart.operators.facts import daily_fact_table, day_facts, expand_order_grain, expansion_factor
 from starmart.schemas import STAGING_SPECS
+from starmart.sources.csv_files import load_csv, load_csv_continue
 from starmart.sources.store import StagingArea, Store
 from starmart.sources.tables import Sources
 
@@ -94,19 +95,44 @@ def run_pipeline(
     as_of: dt.date | str = DEFAULT_AS_OF,
     date_grain: str = "order",
 ) -> dict[str, DataFrame]:
-    """Stage, build, publish the six star tables, then drop staging.
+    """Stage the Parquet extracts, build, publish the six star tables, then drop staging.
 
     Staging is a database created for this run; the star tables are published
     as new versions, so a failure before the end leaves the previous star
     readable and a rerun replaces the tables with equal content.
     """
+    return _stage_and_publish(spark, Sources(spark, source_dir).staging_tables(), store, as_of, date_grain)
+
+
+def run_csv_pipeline(
+    spark: SparkSession,
+    landing_dir: str,
+    store: Store | None = None,
+    as_of: dt.date | str = DEFAULT_AS_OF,
+    date_grain: str = "order",
+    continue_on_error: bool = False,
+) -> dict[str, DataFrame]:
+    """The same load from CSV files: ``<landing_dir>/<staging name>/`` holds each table's files.
+
+    Fields bind by position after one header line per file. By default a bad
+    line fails the load before anything is published; with
+    ``continue_on_error`` bad lines are left out.
+    """
+    staged = {}
+    for name, spec in STAGING_SPECS.items():
+        path = f"{landing_dir.rstrip('/')}/{name}"
+        staged[name] = (load_csv_continue(spark, path, spec)[0] if continue_on_error
+                        else load_csv(spark, path, spec))
+    return _stage_and_publish(spark, staged, store, as_of, date_grain)
+
+
+def _stage_and_publish(spark, typed: dict[str, DataFrame], store, as_of, date_grain) -> dict[str, DataFrame]:
     store = store or Store(spark)
-    src = Sources(spark, source_dir)
     area = StagingArea(store)
     try:
         staged = {
-            name: area.load(df, name, STAGING_SPECS[name].ddl())
-            for name, df in src.staging_tables().items()
+            name: area.load(df.select(*STAGING_SPECS[name].names), name, STAGING_SPECS[name].ddl())
+            for name, df in typed.items()
         }
         star = build_star(staged, as_of, date_grain)
         # Write every version first, then repoint the catalog, so the six

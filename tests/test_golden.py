@@ -235,3 +235,30 @@ def test_conform_flags_unparsable_and_long_values(spark):
         (None, None, None, None),
         (None, "", Decimal(20), "id"),
     ]
+
+
+def test_csv_pipeline_equals_in_memory_build(spark, staging, tmp_path):
+    from collections import Counter
+
+    from starmart.plans.star import run_csv_pipeline
+    from starmart.sources.csv_files import export_csv
+    from starmart.sources.store import Store
+
+    landing = tmp_path / "landing"
+    for name, df in _raw(spark).items():
+        export_csv(df, str(landing / name))
+    store = Store(spark, str(tmp_path / "store"), database="golden_csv")
+    published = run_csv_pipeline(spark, str(landing), store, AS_OF, "order")
+    expected = build_star(staging, AS_OF, "order").tables()
+    for name, df in expected.items():
+        assert Counter(map(tuple, published[name].collect())) == Counter(map(tuple, df.collect())), name
+
+    # A bad line fails the strict load and leaves the published tables as they were.
+    bad = landing / "shippers" / "extra.csv"
+    bad.write_text('"ShipperId","ShipperName","Phone"\n"x","Broken",\n', encoding="utf-8")
+    with pytest.raises(LoadRejected):
+        run_csv_pipeline(spark, str(landing), store, AS_OF, "order")
+    assert Counter(map(tuple, store.table("dim_shippers").collect())) == Counter(
+        map(tuple, expected["dim_shippers"].collect()))
+    lenient = run_csv_pipeline(spark, str(landing), store, AS_OF, "order", continue_on_error=True)
+    assert lenient["dim_shippers"].count() == 2

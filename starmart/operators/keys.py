@@ -70,3 +70,16 @@ def gapless_number(
         .withColumn(name, F.lit(offset).cast("bigint") + F.col("_start") + F.col("_pos") + 1)
         .drop("_pid", "_pos", "_start")
     )
+
+
+def assign_keys(existing: DataFrame, rows: DataFrame, key: str, order_by: list[Column]) -> DataFrame:
+    """Give rows with a null ``key`` new keys after the largest key in ``existing`` and ``rows``.
+
+    New keys are gapless and follow ``order_by``; rows that already have a key
+    keep it, so no new key can collide with one. The largest key is one
+    aggregate value.
+    """
+    top = existing.select(key).unionByName(rows.select(key)).agg(F.max(key)).first()[0] or 0
+    keyless = rows.where(F.col(key).isNull())
+    numbered = gapless_number(keyless.drop(key), order_by, key, offset=int(top)).select(*rows.columns)
+    return rows.where(F.col(key).isNotNull()).unionByName(numbered)

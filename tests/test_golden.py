@@ -262,3 +262,12 @@ def test_csv_pipeline_equals_in_memory_build(spark, staging, tmp_path):
         map(tuple, expected["dim_shippers"].collect()))
     lenient = run_csv_pipeline(spark, str(landing), store, AS_OF, "order", continue_on_error=True)
     assert lenient["dim_shippers"].count() == 2
+
+
+def test_assign_keys_continues_from_maximum(spark):
+    from starmart.operators.keys import assign_keys
+
+    existing = spark.createDataFrame([(3, "a"), (7, "b")], "id long, name string")
+    rows = spark.createDataFrame([(None, "z"), (9, "k"), (None, "c"), (None, "m")], "id long, name string")
+    got = sorted(_rows(assign_keys(existing, rows, "id", [F.col("name")])))
+    assert got == [(9, "k"), (10, "c"), (11, "m"), (12, "z")]

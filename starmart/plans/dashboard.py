@@ -196,14 +196,16 @@ def run_distinct_orders_by_price_category(spark: SparkSession, source_dir: str)
 
 def run_dashboard_refresh(spark: SparkSession, source_dir: str, store: Store | None = None,
                           date_grain: str = "order") -> DataFrame:
-    """Scheduled run: rebuild the star (as written by default), then compute and store the five reports.
+    """Scheduled run: rebuild the star (as written by default) and store the five reports with it.
 
+    The reports are computed from the same run's star before its staging is
+    dropped, over the weighted day-grain rows, so they cost one pass over the
+    lines instead of passes over the repeated order-grain fact; they equal the
+    reports over the written tables. All eleven tables are published together.
     Returns one row per written table with the number of rows it holds.
     """
     store = store or Store(spark)
-    tables = run_pipeline(spark, source_dir, store, DEFAULT_AS_OF, date_grain)
-    paths = {name: store.write_version(df, name) for name, df in dashboard_from_tables(tables).items()}
-    tables.update({name: store.point(name, path) for name, path in paths.items()})
+    tables = run_pipeline(spark, source_dir, store, DEFAULT_AS_OF, date_grain, derived=dashboard)
     counts = [
         store.table(name).groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"

@@ -94,6 +94,7 @@ def run_pipeline(
     store: Store | None = None,
     as_of: dt.date | str = DEFAULT_AS_OF,
     date_grain: str = "order",
+    derived=None,
 ) -> dict[str, DataFrame]:
     """Stage the Parquet extracts, build, publish the six star tables, then drop staging.
 
@@ -101,7 +102,7 @@ def run_pipeline(
     as new versions, so a failure before the end leaves the previous star
     readable and a rerun replaces the tables with equal content.
     """
-    return _stage_and_publish(spark, Sources(spark, source_dir).staging_tables(), store, as_of, date_grain)
+    return _stage_and_publish(spark, Sources(spark, source_dir).staging_tables(), store, as_of, date_grain, derived)
 
 
 def run_csv_pipeline(
@@ -126,7 +127,9 @@ def run_csv_pipeline(
     return _stage_and_publish(spark, staged, store, as_of, date_grain)
 
 
-def _stage_and_publish(spark, typed: dict[str, DataFrame], store, as_of, date_grain) -> dict[str, DataFrame]:
+def _stage_and_publish(spark, typed: dict[str, DataFrame], store, as_of, date_grain,
+                       derived=None) -> dict[str, DataFrame]:
+    """Stage, build and publish; ``derived(star)`` may add more tables computed from the star."""
     store = store or Store(spark)
     area = StagingArea(store)
     try:
@@ -135,9 +138,12 @@ def _stage_and_publish(spark, typed: dict[str, DataFrame], store, as_of, date_gr
             for name, df in typed.items()
         }
         star = build_star(staged, as_of, date_grain)
-        # Write every version first, then repoint the catalog, so the six
-        # tables change together only when all writes succeeded.
-        paths = {name: store.write_version(df, name) for name, df in star.tables().items()}
+        tables = dict(star.tables())
+        if derived is not None:
+            tables.update(derived(star))
+        # Write every version first, then repoint the catalog, so the tables
+        # change together only when all writes succeeded.
+        paths = {name: store.write_version(df, name) for name, df in tables.items()}
         published = {name: store.point(name, path) for name, path in paths.items()}
     except BaseException:
         area.drop()

@@ -37,11 +37,12 @@ def scale_settings(input_bytes: int, cores: int, partition_bytes: int = 256 * MB
     }
 
 
-def build_session(app: str, input_bytes: int, cores: int, master: str | None = None) -> SparkSession:
-    """A session with ``scale_settings``; ``master`` is for local runs only."""
+def build_session(app: str, input_bytes: int, cores: int, master: str | None = None,
+                  extra: dict[str, str] | None = None) -> SparkSession:
+    """A session with ``scale_settings`` plus ``extra`` settings; ``master`` is for local runs only."""
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-    for key, value in scale_settings(input_bytes, cores).items():
+    for key, value in {**scale_settings(input_bytes, cores), **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

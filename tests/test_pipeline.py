@@ -48,3 +48,11 @@ def test_daily_refresh_counts_match_reports(spark, sf0001, tmp_path):
     expected = {name: df.count() for name, df in lazy.tables().items()}
     expected.update({name: df.count() for name, df in dashboard.dashboard(lazy).items()})
     assert counts == expected
+
+
+def test_reports_over_published_tables_equal_weighted_reports(spark, sf0001, tmp_path):
+    store = Store(spark, str(tmp_path / "store"), database="published_reports")
+    published = dashboard.dashboard_from_tables(star.run_pipeline(spark, sf0001, store))
+    weighted = dashboard.dashboard(star.star_from_sources(spark, sf0001))
+    for name, df in weighted.items():
+        assert [tuple(r) for r in published[name].collect()] == [tuple(r) for r in df.collect()], name

@@ -128,7 +128,7 @@ def order_days(orders: DataFrame) -> DataFrame:
     )
 
 
-def dim_date(orders: DataFrame, date_grain: str = "order") -> DataFrame:
+def dim_date(orders: DataFrame, date_grain: str = "order", days: DataFrame | None = None) -> DataFrame:
     """Calendar dimension.
 
     ``date_grain="order"`` reproduces the original load: one row per order row
@@ -138,9 +138,9 @@ def dim_date(orders: DataFrame, date_grain: str = "order") -> DataFrame:
     and the table is generated from per-day counts, without a global sort.
 
     ``date_grain="day"`` gives one row per distinct non-null date, numbered in
-    date order.
+    date order. ``days`` may pass in ``order_days(orders)`` when it is already built.
     """
-    days = order_days(orders)
+    days = order_days(orders) if days is None else days
     if date_grain == "order":
         key = F.explode(F.sequence(F.col("first_id"), F.col("first_id") + F.col("n_orders") - 1))
         return days.select(key.alias("datedId"), "order_date", *calendar_columns("order_date"))

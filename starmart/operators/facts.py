@@ -25,6 +25,10 @@ from pyspark.sql import functions as F
 from starmart.functions.money import line_total
 from starmart.operators.dimensions import order_days
 
+LINE_FACT_COLUMNS = [
+    "orderdetails_id", "order_id", "customer_id", "employee_id", "product_id",
+    "shipper_id", "order_date", "quantity", "total_price",
+]
 FACT_COLUMNS = [
     "orderdetails_id", "order_id", "customer_id", "employee_id",
     "product_id", "shipper_id", "date_id", "quantity", "total_price",
@@ -82,16 +86,18 @@ def day_facts(
     dim_employees: DataFrame,
     dim_products: DataFrame,
     dim_shippers: DataFrame,
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """Day-grain fact rows with ``order_date``, day-grain ``date_id``, and the
-    as-written repeat ``weight`` and ``first_id`` of the date's calendar keys."""
-    days = order_days(orders).where(F.col("order_date").isNotNull())
+    as-written repeat ``weight`` and ``first_id`` of the date's calendar keys.
+    ``days`` may pass in ``order_days(orders)`` when it is already built."""
+    days = (order_days(orders) if days is None else days).where(F.col("order_date").isNotNull())
     lines = matched_lines(
         orderdetails, matched_orders(orders, dim_customers, dim_employees, dim_shippers), dim_products
     )
     # One row per calendar date: bounded by the date range, safe to broadcast.
     return lines.join(F.broadcast(days), "order_date").select(
-        *[c for c in lines.columns],
+        *LINE_FACT_COLUMNS,
         F.col("day_id").alias("date_id"),
         F.col("n_orders").alias("weight"),
         "first_id",

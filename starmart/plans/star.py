@@ -70,15 +70,16 @@ def build_star(staging: dict[str, DataFrame], as_of: dt.date | str = DEFAULT_AS_
     d_ship = dims.dim_shippers(staging["shippers"])
     d_emp = dims.dim_employees(staging["employees"], as_of)
     d_prod = dims.dim_products(staging["products"], staging["categories"], staging["suppliers"], as_of)
-    facts = day_facts(staging["orderdetails"], staging["orders"], d_cust, d_emp, d_prod, d_ship)
+    days = dims.order_days(staging["orders"])
+    facts = day_facts(staging["orderdetails"], staging["orders"], d_cust, d_emp, d_prod, d_ship, days)
     return Star(
         dim_customers=d_cust,
         dim_shippers=d_ship,
         dim_employees=d_emp,
         dim_products=d_prod,
-        dim_date=dims.dim_date(staging["orders"], date_grain),
-        day_calendar=dims.dim_date(staging["orders"], "day"),
-        days=dims.order_days(staging["orders"]),
+        dim_date=dims.dim_date(staging["orders"], date_grain, days),
+        day_calendar=dims.dim_date(staging["orders"], "day", days),
+        days=days,
         facts=facts,
         date_grain=date_grain,
     )

@@ -8,10 +8,38 @@ from starmart.schemas import SOURCE_TO_STAGING, to_staging
 
 SOURCE_TABLES = tuple(SOURCE_TO_STAGING)
 
+_CUSTOMER = ("CustomerId bigint, CustomerName string, ContactName string, Address string, City string, "
+             "PostalCode string, Country string")
+_PRODUCT = "ProductId bigint, ProductName string, SupplierId bigint, CategoryId bigint, Unit string, Price decimal(10,2)"
+_EMPLOYEE = ("EmployeeId bigint, LastName string, FirstName string, BirthDate timestamp_ntz, Photo string, "
+             "Notes string")
+
+# Declared extract schemas: reading with them skips schema inference and
+# fails fast if an extract arrives with different columns or types.
+SOURCE_SCHEMAS: dict[str, str] = {
+    "categories": "CategoryId bigint, CategoryName string, Description string",
+    "shippers": "ShipperId bigint, ShipperName string, Phone string",
+    "suppliers": ("SupplierId bigint, SupplierName string, ContactName string, Address string, City string, "
+                  "PostalCode string, Country string, Phone string"),
+    "products": _PRODUCT,
+    "customers": _CUSTOMER,
+    "employees": _EMPLOYEE,
+    "order_headers": ("OrderId bigint, CustomerId bigint, EmployeeId bigint, OrderDate timestamp_ntz, "
+                      "ShipperId bigint, ExtractedAt timestamp_ntz"),
+    "order_lines": "OrderDetailId bigint, OrderId bigint, ProductId bigint, Quantity int, ExtractedAt timestamp_ntz",
+    "product_updates": _PRODUCT + ", BatchDate date",
+    "employee_updates": _EMPLOYEE + ", BatchDate date",
+    "customer_updates": _CUSTOMER + ", BatchDate date",
+    "landing_lines": "FileName string, LineNo bigint, Line string",
+}
+
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one extract, ``<source_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    """Read one extract, ``<source_dir>/<name>.parquet``, with its declared schema when known."""
+    reader = spark.read
+    if name in SOURCE_SCHEMAS:
+        reader = reader.schema(SOURCE_SCHEMAS[name])
+    return reader.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
 class Sources:

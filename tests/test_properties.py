@@ -87,3 +87,22 @@ def test_csv_export_then_load_changes_nothing(spark, rows, tmp_path_factory):
     export_csv(df, path)
     back = read_csv_text(spark, path, df.columns).select(F.col("id").cast("long"), "name", "city")
     assert _bag(back) == _bag(df)
+
+
+line_text = st.text(alphabet=['"', ",", "1", "2", "0", "-", "+", "a", " ", "9"], max_size=24)
+
+
+@SETTINGS
+@given(texts=st.lists(line_text, min_size=1, max_size=30))
+def test_landed_line_parser_matches_plain_parser(spark, texts):
+    from csv_plain_parser import parse_file_lines
+
+    from starmart.sources.landing import DETAIL_FIELDS, load_continue
+
+    rows = [("drop/orderdetails_2025-01-02.csv", 1, '"OrderDetailID","OrderID","ProductID","Quantity"')]
+    rows += [("drop/orderdetails_2025-01-02.csv", i + 2, t) for i, t in enumerate(texts)]
+    want_good, want_bad = parse_file_lines(rows, "orderdetails", DETAIL_FIELDS)
+    df = spark.createDataFrame(rows, "FileName string, LineNo long, Line string")
+    good, rejected = load_continue(df, "orderdetails", DETAIL_FIELDS)
+    assert Counter(map(tuple, good.collect())) == Counter(want_good)
+    assert sorted((r.FileName, r.LineNo) for r in rejected.collect()) == sorted(want_bad)

@@ -83,3 +83,30 @@ def assign_keys(existing: DataFrame, rows: DataFrame, key: str, order_by: list[C
     keyless = rows.where(F.col(key).isNull())
     numbered = gapless_number(keyless.drop(key), order_by, key, offset=int(top)).select(*rows.columns)
     return rows.where(F.col(key).isNotNull()).unionByName(numbered)
+
+
+def rank_within(df: DataFrame, group: str, order: Column, name: str = "rank",
+                num_partitions: int | None = None) -> DataFrame:
+    """``rank()`` of each row within its ``group`` by ``order``, without one task per group.
+
+    A window partitioned by the group would sort a whole group in one task,
+    however large. Here rows are range-partitioned on (group, order), which
+    keeps equal keys in one partition, so ties never straddle partitions;
+    each row is ranked within its partition and group, then shifted by the
+    number of rows of its group in earlier partitions. The per-partition
+    counts table has at most one row per partition and group.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, F.col(group), order).checkpoint()
+    tagged = ranged.withColumn("_pid", F.spark_partition_id())
+    local = F.rank().over(Window.partitionBy("_pid", group).orderBy(order))
+    tagged = tagged.withColumn("_local", local)
+    counts = tagged.groupBy(group, "_pid").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(group, "_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    return (
+        tagged.join(offsets, [group, "_pid"])
+        .withColumn(name, (F.col("_start") + F.col("_local")).cast("int"))
+        .drop("_pid", "_local", "_start")
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.labels import UNKNOWN_CATEGORY, age_band, iso_day, weekday_label
 from starmart.operators.current import current_lines, priced_lines, unique_orders
+from starmart.operators.keys import rank_within
 from starmart.sources.tables import Sources
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -137,8 +138,8 @@ def cumulative_monthly_revenue(lines: DataFrame) -> DataFrame:
 def product_share_in_category(lines: DataFrame, categories: DataFrame) -> DataFrame:
     """Revenue per product, its share of the category total and its rank in the category.
 
-    Category totals are a grouped aggregate joined back; only the rank needs
-    the products of one category ordered together (a products-sized input).
+    Category totals are a grouped aggregate joined back, and ranks come from
+    ``rank_within``, so no task holds a whole category.
     """
     per_product = (
         with_category_name(lines, categories)
@@ -146,11 +147,11 @@ def product_share_in_category(lines: DataFrame, categories: DataFrame) -> DataFr
         .agg(_revenue())
     )
     totals = per_product.groupBy("category_name").agg(F.sum("revenue").alias("_total"))
-    ranked = F.rank().over(Window.partitionBy("category_name").orderBy(F.col("revenue").desc_nulls_last()))
+    ranked = rank_within(per_product, "category_name", F.col("revenue").desc_nulls_last(), "_rank")
     share = F.when(F.col("_total") != 0, F.col("revenue").cast("double") / F.col("_total").cast("double"))
-    return per_product.join(totals, "category_name").select(
+    return ranked.join(totals, "category_name").select(
         "product_id", "category_name", "revenue", share.alias("share"),
-        F.when(F.col("revenue").isNotNull(), ranked).cast("int").alias("rank_in_category"),
+        F.when(F.col("revenue").isNotNull(), F.col("_rank")).cast("int").alias("rank_in_category"),
     )
 
 
@@ -201,8 +202,9 @@ def employee_sales_rank(lines: DataFrame) -> DataFrame:
         .groupBy("rok", F.col("EmployeeId").alias("employee_id"))
         .agg(_revenue(), _orders())
     )
-    ranked = F.rank().over(Window.partitionBy("rok").orderBy(F.col("revenue").desc_nulls_last()))
-    return per.withColumn("rank_in_year", ranked.cast("int"))
+    return rank_within(per, "rok", F.col("revenue").desc_nulls_last(), "rank_in_year").select(
+        "rok", "employee_id", "revenue", "orders", "rank_in_year"
+    )
 
 
 def shipper_monthly_volume(lines: DataFrame, shippers: DataFrame) -> DataFrame:

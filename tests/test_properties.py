@@ -106,3 +106,16 @@ def test_landed_line_parser_matches_plain_parser(spark, texts):
     good, rejected = load_continue(df, "orderdetails", DETAIL_FIELDS)
     assert Counter(map(tuple, good.collect())) == Counter(want_good)
     assert sorted((r.FileName, r.LineNo) for r in rejected.collect()) == sorted(want_bad)
+
+
+@SETTINGS
+@given(values=st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.one_of(st.none(), st.integers(0, 6))),
+                       min_size=1, max_size=80))
+def test_rank_within_equals_window_rank(spark, values):
+    from starmart.operators.keys import rank_within
+
+    df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(values)], "id long, g string, v int")
+    order = F.col("v").desc_nulls_last()
+    got = _bag(rank_within(df, "g", order, "r", num_partitions=5).select("id", "r"))
+    want = _bag(df.select("id", F.rank().over(Window.partitionBy("g").orderBy(order)).alias("r")))
+    assert got == want

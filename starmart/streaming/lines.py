@@ -53,8 +53,15 @@ class CurrentLines:
             return
         self.log.write(batch_id, {"lines": latest_by_key(batch, "OrderDetailId", "ExtractedAt", LINE_COLUMNS)})
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_by_key(rows, "OrderDetailId", "ExtractedAt", LINE_COLUMNS)
+
     def table(self) -> DataFrame:
-        return latest_by_key(self.log.read("lines", LINE_SCHEMA), "OrderDetailId", "ExtractedAt", LINE_COLUMNS)
+        return self._latest(self.log.read("lines", LINE_SCHEMA))
+
+    def compact(self) -> None:
+        """Snapshot the current table so later reads skip the batches before it."""
+        self.log.snapshot("lines", LINE_SCHEMA, self._latest)
 
 
 def upsert_lines_stream(lines: DataFrame, root: str, checkpoint: str) -> DataFrame:
@@ -164,11 +171,21 @@ class DailyRevenue:
         )
         self.log.write(batch_id, {"delta": delta})
 
-    def table(self) -> DataFrame:
-        deltas = self.log.read("delta", "order_date date, revenue decimal(31,2), lines bigint, priced bigint")
-        totals = deltas.groupBy("order_date").agg(
-            F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"), F.sum("priced").alias("priced")
+    _DELTA = "order_date date, revenue decimal(31,2), lines bigint, priced bigint"
+
+    @staticmethod
+    def _fold(deltas: DataFrame) -> DataFrame:
+        return deltas.groupBy("order_date").agg(
+            F.sum("revenue").cast("decimal(31,2)").alias("revenue"), F.sum("lines").cast("bigint").alias("lines"),
+            F.sum("priced").cast("bigint").alias("priced"),
         )
+
+    def compact(self) -> None:
+        """Snapshot the folded differences so later reads skip the batches before it."""
+        self.log.snapshot("delta", self._DELTA, self._fold)
+
+    def table(self) -> DataFrame:
+        totals = self._fold(self.log.read("delta", self._DELTA))
         return totals.where(F.col("lines") > 0).select(
             "order_date",
             F.when(F.col("priced") > 0, F.col("revenue")).cast("decimal(31,2)").alias("revenue"),

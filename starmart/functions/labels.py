@@ -92,7 +92,7 @@ def _weekday_name(n: Column) -> Column:
 def weekday_label(ts: Column | str, iso: bool = False) -> Column:
     """Weekday label of a date.
 
-    With ``iso=False`` the label follows the original load, which numbers days
+    With ``iso=False`` the label follows the legacy load, which numbers days
     from Sunday = 1 and then names them from Monday, so each label is one day
     ahead (Sunday is labelled Monday). With ``iso=True`` Monday is day 1 and
     every label names the real day. A null date gives null.

@@ -131,7 +131,7 @@ def order_days(orders: DataFrame) -> DataFrame:
 def dim_date(orders: DataFrame, date_grain: str = "order", days: DataFrame | None = None) -> DataFrame:
     """Calendar dimension.
 
-    ``date_grain="order"`` reproduces the original load: one row per order row
+    ``date_grain="order"`` reproduces the legacy load: one row per order row
     (null dates included), numbered 1..N by ``OrderDate`` with ties broken by
     ``OrderId`` and nulls last. Rows of one date differ only in their key, so
     the keys of a date are the consecutive range starting at its ``first_id``

@@ -1,6 +1,6 @@
 """The order-line fact.
 
-The original load joins every line to *every* calendar row of its order's
+The legacy load joins every line to *every* calendar row of its order's
 date, and that calendar has one row per order, so a line is repeated once per
 order placed on the same day. Expanding that join is quadratic in orders per
 day. This module therefore builds the fact at day grain first and carries the

@@ -111,3 +111,21 @@ def test_incremental_fact_load_matches_independent_join(spark):
         WHERE o.OrderDate IS NOT NULL""").fetchall()
     got = L.run_landing_incremental_fact_load(spark, src).collect()
     assert want and Counter(map(tuple, got)) == Counter(want)
+
+
+def test_strict_load_appends_when_all_lines_are_good(spark, tmp_path):
+    from starmart.sources.store import Store
+
+    # Made-up landed files: one good orders file.
+    rows = [
+        ("drop/orders_2025-01-02.csv", 1, '"OrderID","CustomerID","EmployeeID","OrderDate","ShipperID"\r'),
+        ("drop/orders_2025-01-02.csv", 2, '"1","2","3","2024-12-30 10:00:00","1"\r'),
+        ("drop/orders_2025-01-02.csv", 3, '"2",,"3","2024-12-31 00:00:00",\r'),
+    ]
+    folder = tmp_path / "src"
+    spark.createDataFrame(rows, "FileName string, LineNo long, Line string").write.parquet(
+        str(folder / "landing_lines.parquet"))
+    store = Store(spark, str(tmp_path / "store"), database="strict_good")
+    got = sorted(map(tuple, L.run_landing_orders_load(spark, str(folder), store).collect()))
+    assert [r[:3] for r in got] == [(1, 2, 3), (2, None, 3)]
+    assert store.table("orders_staging").count() == 2

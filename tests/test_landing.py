@@ -129,3 +129,18 @@ def test_strict_load_appends_when_all_lines_are_good(spark, tmp_path):
     got = sorted(map(tuple, L.run_landing_orders_load(spark, str(folder), store).collect()))
     assert [r[:3] for r in got] == [(1, 2, 3), (2, None, 3)]
     assert store.table("orders_staging").count() == 2
+
+
+def test_file_landing_late_for_a_loaded_day_is_loaded_once(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    src_dir = data_dir("sf0.01")
+    src = Sources(spark, src_dir)
+    lines = src.landing_lines
+    held_back = lines.where(F.col("FileName").rlike(r"orderdetails_[^/]*\.csv$")).agg(F.min("FileName")).first()[0]
+    early = lines.where(F.col("FileName") != held_back)
+    root = str(tmp_path / "late")
+    L.LandedFactLoader(spark, root, early, src).run()
+    combined = L.LandedFactLoader(spark, root, lines, src).run()
+    one_shot = L.LandedFactLoader(spark, str(tmp_path / "once"), lines, src).run()
+    assert Counter(map(tuple, combined.collect())) == Counter(map(tuple, one_shot.collect()))

@@ -163,8 +163,9 @@ def run_star_schema_build_daily(spark: SparkSession, source_dir: str) -> DataFra
     return run_pipeline(spark, source_dir, date_grain="day")["fact_orderdetails"]
 
 
-def _staged(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return Sources(spark, source_dir).staging_tables()
+def _staged(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """The typed staging projection of one extract."""
+    return Sources(spark, source_dir).staging(name)
 
 
 def _publish(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
@@ -172,25 +173,26 @@ def _publish(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
 
 
 def run_dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _publish(spark, dims.dim_customers(_staged(spark, source_dir)["customers"]), "dim_customers")
+    return _publish(spark, dims.dim_customers(_staged(spark, source_dir, "customers")), "dim_customers")
 
 
 def run_dim_shippers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _publish(spark, dims.dim_shippers(_staged(spark, source_dir)["shippers"]), "dim_shippers")
+    return _publish(spark, dims.dim_shippers(_staged(spark, source_dir, "shippers")), "dim_shippers")
 
 
 def run_dim_employees(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _publish(spark, dims.dim_employees(_staged(spark, source_dir)["employees"], as_of), "dim_employees")
+    return _publish(spark, dims.dim_employees(_staged(spark, source_dir, "employees"), as_of), "dim_employees")
 
 
 def run_dim_products(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    s = _staged(spark, source_dir)
-    return _publish(spark, dims.dim_products(s["products"], s["categories"], s["suppliers"], as_of), "dim_products")
+    src = Sources(spark, source_dir)
+    products = dims.dim_products(src.staging("products"), src.staging("categories"), src.staging("suppliers"), as_of)
+    return _publish(spark, products, "dim_products")
 
 
 def run_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _publish(spark, dims.dim_date(_staged(spark, source_dir)["orders"], "order"), "dim_date")
+    return _publish(spark, dims.dim_date(_staged(spark, source_dir, "order_headers"), "order"), "dim_date")
 
 
 def run_dim_date_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _publish(spark, dims.dim_date(_staged(spark, source_dir)["orders"], "day"), "dim_date")
+    return _publish(spark, dims.dim_date(_staged(spark, source_dir, "order_headers"), "day"), "dim_date")

@@ -5,7 +5,7 @@ holds more than its capacity, so crowded key ranges get buckets of their own; a
 can't be divided further keeps its entries as a chain. Each map task first folds its own copies into
 one entry, so a text that fills a third of the corpus reaches its bucket as one entry a task. The task
 owning a bucket compares the bytes of entries with equal keys, chains different texts that share a key,
-and writes the bucket to the shared folder. Rows then look up their entry by key and digest.
+and writes the bucket's entries to the shared folder. Rows then look up their entry by key and digest.
 
 Null texts count as empty. Of equal texts the row with the largest id stays. Rows that repeat an id
 with the same text stay or go together. An empty table gives an empty result.
@@ -94,7 +94,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     owned = entries.repartition(partitions, "bucket").groupBy("bucket", "key", "text", "text_sha256").agg(
         F.max("keep_id").alias("keep_id"), F.sum("copies").alias("group_size"))
-    index = stored(owned, "exact_copies").select("key", "text_sha256", "keep_id", "group_size")
+    index = stored(owned.drop("text"), "exact_copies").drop("bucket")
     return rows.drop("text").join(index, ["key", "text_sha256"]).select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
 

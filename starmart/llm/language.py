@@ -91,11 +91,15 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
     return langs, np.log(counts / counts.sum(axis=0)).astype(np.float32)
 
 
-def predict(docs: DataFrame, langs: list[str], weights: np.ndarray, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, the predicted language's probability among the learned ones."""
+def predict(docs: DataFrame, langs: list[str], weights: np.ndarray, text_col: str = "text",
+            names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """``docs`` with the predicted language and its probability among the learned ones, under ``names``.
+
+    Columns of ``docs`` that have these names are replaced.
+    """
     held = docs.sparkSession.sparkContext.broadcast(weights)
-    names = np.array([*langs, UNKNOWN], dtype=object)
-    schema = docs.drop("lang_pred", "score").schema.add("lang_pred", "string").add("score", "double")
+    labels = np.array([*langs, UNKNOWN], dtype=object)
+    schema = docs.drop(*names).schema.add(names[0], "string").add(names[1], "double")
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w = held.value
@@ -110,9 +114,9 @@ def predict(docs: DataFrame, langs: list[str], weights: np.ndarray, text_col: st
             known = np.array([bool(langs) and t is not None and LETTER.search(t) is not None for t in texts])
             best = np.where(known, sums.argmax(axis=1), len(langs)) if langs else np.zeros(len(texts), np.int64)
             part = np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1) if langs else np.ones(len(texts))
-            columns = {n: c for n, c in zip(batch.schema.names, batch.columns) if n not in ("lang_pred", "score")}
-            columns["lang_pred"] = pa.array(names[best].tolist(), pa.string())
-            columns["score"] = pa.array(np.where(known, 1 / part, 0.0))
+            columns = {n: c for n, c in zip(batch.schema.names, batch.columns) if n not in names}
+            columns[names[0]] = pa.array(labels[best].tolist(), pa.string())
+            columns[names[1]] = pa.array(np.where(known, 1 / part, 0.0))
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
     return docs.mapInArrow(score, schema)

@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.bloom import contains, filter_bits, filter_bytes
 from starmart.llm.scratch import stored, table
 
 RULES = (
@@ -29,8 +30,6 @@ RULES = (
     ("com/fr/", "allow"), ("com/de/", "block"),
 )
 UNWANTED_HOST = r"adult|ads-|bets|casino|pills|porn|spam"
-BITS_PER_KEY = 12
-HASHES = 4
 MAX_LEVEL_BYTES = 256 << 20
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -44,15 +43,6 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, ADDRESS, 2), F.lit(""))
 
 
-def _bits(first: np.ndarray, second: np.ndarray, level: int, size: int) -> np.ndarray:
-    """Bit positions of keys in a level, one row for each hash function."""
-    steps = np.arange(level * HASHES + 1, (level + 1) * HASHES + 1, dtype=np.uint64)[:, None]
-    x = first.view(np.uint64)[None, :] + steps * (second.view(np.uint64)[None, :] | np.uint64(1))
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return (x ^ (x >> np.uint64(31))) % np.uint64(size)
-
-
 class Cascade:
     """Levels of bits; even levels encode listed keys and odd levels encode unlisted ones."""
 
@@ -64,9 +54,7 @@ class Cascade:
         depth = np.zeros(len(first), np.int32)
         alive = np.arange(len(first))
         for level, bits in enumerate(self.levels):
-            at = _bits(first[alive], second[alive], level, len(bits) * 64)
-            hit = (bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).all(axis=0)
-            alive = alive[hit]
+            alive = alive[contains(bits, first[alive], second[alive], level)]
             depth[alive] = level + 1
         return depth
 
@@ -78,27 +66,6 @@ def _hashes(key: Column) -> tuple[Column, Column]:
     return F.xxhash64(key), F.xxhash64(F.lit(1), key)
 
 
-def _level_bits(keys: DataFrame, level: int, count: int) -> np.ndarray:
-    """Set bits of one level, combined on the executors and gathered as 64-bit words."""
-    words = max(1, -(-count * BITS_PER_KEY // 64))
-    if words * 8 > MAX_LEVEL_BYTES:
-        raise ValueError(f"a level for {count} keys needs {words * 8} bytes; split the list by hash of the key")
-
-    def positions(batches: Iterable[pd.DataFrame]):
-        for b in batches:
-            at = np.unique(_bits(b["first"].to_numpy(), b["second"].to_numpy(), level, words * 64))
-            yield pd.DataFrame({
-                "word": (at >> np.uint64(6)).astype(np.int64),
-                "bits": (np.uint64(1) << (at & np.uint64(63))).view(np.int64),
-            })
-
-    rows = keys.mapInPandas(positions, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    out = np.zeros(words, np.uint64)
-    got = rows.toPandas()
-    out[got["word"].to_numpy()] = got["bits"].to_numpy(np.int64).view(np.uint64)
-    return out
-
-
 def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     """A cascade exact for every key of ``universe`` and ``listed`` (one string column ``key`` each)."""
     spark = listed.sparkSession
@@ -122,7 +89,10 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
         count = side.count()
         if not count:
             return Cascade(levels)
-        levels = [*levels, _level_bits(side, len(levels), count)]
+        size = filter_bytes(count)
+        if size > MAX_LEVEL_BYTES:
+            raise ValueError(f"a level for {count} keys needs {size} bytes; split the list by hash of the key")
+        levels = [*levels, filter_bits(side, size, len(levels))]
 
 
 def _rule_keys(host: Column, path: Column, rules: Iterable[tuple[str, str]]) -> Column:

@@ -1,0 +1,26 @@
+import os
+
+import corpus_pipeline
+from pyspark.sql import functions as F
+
+
+def test_stages_keep_columns_and_remove_only_copies(spark, odd_docs, no_docs):
+    docs = odd_docs
+    kept = []
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = spark.createDataFrame(stage(spark, docs, "").collect(), docs.schema)
+        assert docs.columns == odd_docs.columns
+        kept.append({r["doc_id"] for r in docs.collect()})
+    assert kept[0] == set(range(16)) - {0, 1, 2, 6}
+    assert kept[0] - kept[1] == {7, 11}
+    assert 3 in kept[2] and 4 not in kept[2]  # alike but for capitals
+    assert kept[3] == kept[2]
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, no_docs, "").collect() == []
+
+
+def test_run(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    pieces = corpus_pipeline.run(spark, folder)
+    per_sequence = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n"))
+    assert per_sequence.where("n > 2048").count() == 0 and pieces.count() > 0

@@ -15,6 +15,7 @@ from starmart.functions.calendar import calendar_columns
 from starmart.functions.labels import UNKNOWN_CATEGORY, UNKNOWN_SUPPLIER, age_band, price_band
 from starmart.functions.money import whole_units
 
+KEY_BLOCK = 1000
 DIM_CUSTOMERS_COLUMNS = ["customerId", "customer_name", "contact_name", "address", "city", "country", "postal_code"]
 DIM_PRODUCTS_COLUMNS = [
     "productsId", "product_name", "category_name", "supplier_name",
@@ -128,6 +129,19 @@ def order_days(orders: DataFrame) -> DataFrame:
     )
 
 
+def expand_keys(rows: DataFrame, first: str, count: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Each row once for every key from ``first`` on, ``count`` in all, as column ``name``.
+
+    Key ranges are cut into blocks that are spread over tasks before they are expanded, so neither a
+    task nor a row has to hold the keys of a whole range.
+    """
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    last = F.col(first) + F.col(count) - 1
+    blocks = rows.withColumn("_from", F.explode(F.sequence(F.col(first), last, F.lit(KEY_BLOCK).cast("bigint"))))
+    return blocks.repartition(n).withColumn(
+        name, F.explode(F.sequence("_from", F.least(F.col("_from") + KEY_BLOCK - 1, last)))).drop("_from")
+
+
 def dim_date(orders: DataFrame, date_grain: str = "order", days: DataFrame | None = None) -> DataFrame:
     """Calendar dimension.
 
@@ -142,8 +156,8 @@ def dim_date(orders: DataFrame, date_grain: str = "order", days: DataFrame | Non
     """
     days = order_days(orders) if days is None else days
     if date_grain == "order":
-        key = F.explode(F.sequence(F.col("first_id"), F.col("first_id") + F.col("n_orders") - 1))
-        return days.select(key.alias("datedId"), "order_date", *calendar_columns("order_date"))
+        return expand_keys(days, "first_id", "n_orders", "datedId").select(
+            "datedId", "order_date", *calendar_columns("order_date"))
     if date_grain == "day":
         return days.where(F.col("order_date").isNotNull()).select(
             F.col("day_id").alias("datedId"), "order_date", *calendar_columns("order_date")

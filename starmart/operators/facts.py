@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import line_total
-from starmart.operators.dimensions import order_days
+from starmart.operators.dimensions import expand_keys, order_days
 
 LINE_FACT_COLUMNS = [
     "orderdetails_id", "order_id", "customer_id", "employee_id", "product_id",
@@ -129,9 +129,4 @@ def expand_order_grain(facts: DataFrame, partitions: int | None = None) -> DataF
     Spark sorts rows before a round-robin repartition, so a retried task
     sends every row to the same partition again.
     """
-    spark = facts.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    date_id = F.explode(F.sequence(F.col("first_id"), F.col("first_id") + F.col("weight") - 1))
-    return facts.repartition(n).select(
-        *[date_id.alias(c) if c == "date_id" else F.col(c) for c in FACT_COLUMNS]
-    )
+    return expand_keys(facts.drop("date_id"), "first_id", "weight", "date_id", partitions).select(*FACT_COLUMNS)

@@ -105,8 +105,10 @@ def rank_within(df: DataFrame, group: str, order: Column, name: str = "rank",
     counts = tagged.groupBy(group, "_pid").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(group, "_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    offsets = offsets.select(F.col(group).alias("_group"), F.col("_pid").alias("_at"), "_start")
+    same = tagged[group].eqNullSafe(offsets["_group"]) & (tagged["_pid"] == offsets["_at"])
     return (
-        tagged.join(offsets, [group, "_pid"])
+        tagged.join(offsets, same)
         .withColumn(name, (F.col("_start") + F.col("_local")).cast("int"))
-        .drop("_pid", "_local", "_start")
+        .drop("_pid", "_local", "_start", "_group", "_at")
     )

@@ -4,6 +4,7 @@ as-of pricing, band migration, and current order lines."""
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,11 +85,9 @@ def upsert_current_lines(store: Store, incoming: DataFrame, table: str = "order_
 
 
 def run_order_lines_latest(spark: SparkSession, source_dir: str, store: Store | None = None) -> DataFrame:
-    store = store or Store(spark)
-    table = f"order_lines_current_{abs(hash(source_dir)) % 10**8}"
-    if store.exists(table):
-        store.spark.sql(f"DROP TABLE {store.name(table)}")
-    return upsert_current_lines(store, Sources(spark, source_dir).order_lines, table)
+    """Merge the extract into the current-lines table kept for this source folder."""
+    table = f"order_lines_current_{zlib.crc32(source_dir.rstrip('/').encode()):08x}"
+    return upsert_current_lines(store or Store(spark), Sources(spark, source_dir).order_lines, table)
 
 
 def quarantine_reasons(lines: DataFrame, order_headers: DataFrame, products: DataFrame) -> DataFrame:
@@ -96,7 +95,7 @@ def quarantine_reasons(lines: DataFrame, order_headers: DataFrame, products: Dat
     hdr = order_headers.groupBy(F.col("OrderId").alias("_oid")).agg(
         F.max(F.col("OrderDate").isNotNull()).alias("_dated")
     )
-    prod = products.select(F.col("ProductId").alias("_pid")).distinct()
+    prod = products.select(F.col("ProductId").alias("_pid"))
     j = lines.join(hdr, lines["OrderId"] == hdr["_oid"], "left").join(prod, lines["ProductId"] == prod["_pid"], "left")
     reason = (
         F.when(F.col("Quantity").isNull(), "null_quantity")

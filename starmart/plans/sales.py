@@ -146,10 +146,10 @@ def product_share_in_category(lines: DataFrame, categories: DataFrame) -> DataFr
         .groupBy(F.col("ProductId").alias("product_id"), "category_name")
         .agg(_revenue())
     )
-    totals = per_product.groupBy("category_name").agg(F.sum("revenue").alias("_total"))
+    totals = per_product.groupBy(F.col("category_name").alias("_category")).agg(F.sum("revenue").alias("_total"))
     ranked = rank_within(per_product, "category_name", F.col("revenue").desc_nulls_last(), "_rank")
     share = F.when(F.col("_total") != 0, F.col("revenue").cast("double") / F.col("_total").cast("double"))
-    return ranked.join(totals, "category_name").select(
+    return ranked.join(totals, F.col("category_name").eqNullSafe(F.col("_category"))).select(
         "product_id", "category_name", "revenue", share.alias("share"),
         F.when(F.col("revenue").isNotNull(), F.col("_rank")).cast("int").alias("rank_in_category"),
     )

@@ -9,16 +9,18 @@ six star tables, and drops staging only after all six writes succeeded.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators import dimensions as dims
 from starmart.operators.facts import daily_fact_table, day_facts, expand_order_grain, expansion_factor
 from starmart.schemas import STAGING_SPECS
 from starmart.sources.csv_files import load_csv, load_csv_continue
+from starmart.sources.landing import load_strict, spec_fields
 from starmart.sources.store import StagingArea, Store
-from starmart.sources.tables import Sources
+from starmart.sources.tables import Sources, read_source
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 STAR_TABLES = ("dim_customers", "dim_shippers", "dim_employees", "dim_products", "dim_date", "fact_orderdetails")
@@ -40,11 +42,11 @@ class Star:
         """The fact as a table at the star's grain (expanded at order grain).
 
         At order grain the output partitions scale with the expected number of
-        repeats per line (capped), so each task writes a bounded share.
+        repeats per line, so each task writes a bounded share.
         """
         if self.date_grain == "order":
             base = int(self.facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            spread = min(64, max(1, round(expansion_factor(self.days) / 16)))
+            spread = max(1, round(expansion_factor(self.days) / 16))
             return expand_order_grain(self.facts, base * spread)
         return daily_fact_table(self.facts)
 
@@ -141,7 +143,9 @@ def _stage_and_publish(spark, typed: dict[str, DataFrame], store, as_of, date_gr
         star = build_star(staged, as_of, date_grain)
         tables = dict(star.tables())
         if derived is not None:
-            tables.update(derived(star))
+            # the lines are joined once; the fact and every report read the joined rows
+            star = replace(star, facts=area.hold(star.facts, "weighted_lines"))
+            tables = dict(star.tables()) | derived(star)
         # Write every version first, then repoint the catalog, so the tables
         # change together only when all writes succeeded.
         paths = {name: store.write_version(df, name) for name, df in tables.items()}
@@ -153,6 +157,19 @@ def _stage_and_publish(spark, typed: dict[str, DataFrame], store, as_of, date_gr
     return published
 
 
+def run_csv_star_load(spark: SparkSession, source_dir: str, store: Store | None = None) -> DataFrame:
+    """The load as written from raw CSV lines, one ``<table>.csv`` per staging table in any folder.
+
+    Any bad line raises ``LoadRejected`` before a table is touched; returns the published fact.
+    """
+    lines = read_source(spark, source_dir, "extract_lines")
+    typed = {
+        name: load_strict(lines.where(F.col("FileName").rlike(rf"(^|/){name}\.csv$")), None, spec_fields(spec))
+        for name, spec in STAGING_SPECS.items()
+    }
+    return _stage_and_publish(spark, typed, store, DEFAULT_AS_OF, "order")["fact_orderdetails"]
+
+
 def run_star_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole load as written (order grain); returns the published fact."""
     return run_pipeline(spark, source_dir, date_grain="order")["fact_orderdetails"]

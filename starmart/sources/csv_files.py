@@ -3,7 +3,7 @@ load typed staging tables from CSV with or without stopping at bad rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,18 +27,15 @@ def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as UTF-8 CSV files, each with one header line.
 
     Text is always double-quoted with inner quotes doubled, null is an
-    unquoted empty field and the empty string a quoted empty field. Each line
-    is formatted with column expressions and written by the CSV writer as a
-    single column whose name is the header line, with quoting and trimming off.
+    unquoted empty field and the empty string a quoted empty field. Each task
+    writes one file, whose first row carries the header line before its own.
     """
     header = ",".join(f'"{f.name}"' for f in df.schema.fields)
     line = F.concat_ws(",", *[_csv_field(f) for f in df.schema.fields])
-    (
-        df.select(line.alias(header)).write.mode("errorifexists")
-        .option("header", True).option("quote", "").option("sep", "\u0001")
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    # the low 33 bits count the rows of a task
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    text = F.when(first, F.concat(F.lit(header + "\n"), line)).otherwise(line)
+    df.select(text.alias("value")).write.mode("errorifexists").text(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
@@ -79,11 +76,19 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(FileName, LineNo, Line) of every file under ``path``; each file is read whole and numbered."""
-    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
-    return files.select(
-        F.col("_metadata.file_path").alias("FileName"), F.posexplode(F.split("value", "\n")).alias("_pos", "Line")
-    ).select("FileName", (F.col("_pos") + 1).cast("bigint").alias("LineNo"), "Line")
+    """(FileName, LineNo, Line) of every file under ``path``.
+
+    Large files are read in blocks by several tasks. A line's number is its place in its block plus the
+    lines of the file's earlier blocks, which are counted first.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("FileName"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"), F.col("value").alias("Line"))
+    blocks = lines.groupBy("FileName", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("FileName").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("FileName", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return lines.join(blocks, ["FileName", "_block"]).select(
+        "FileName", (F.col("_row") - F.col("_first") + F.col("_before") + 1).alias("LineNo"), "Line")
 
 
 def load_csv_continue(spark: SparkSession, path: str, spec: TableSpec) -> tuple[DataFrame, DataFrame]:

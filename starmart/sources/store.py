@@ -39,6 +39,8 @@ class Store:
         self.spark = spark
         if root is None:
             warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            if not warehouse:
+                raise RuntimeError("spark.sql.warehouse.dir is not set; point it at a shared folder")
             root = f"{warehouse.rstrip('/')}/{database}_store"
         self.root = root.rstrip("/")
         self.database = database
@@ -109,6 +111,13 @@ class StagingArea:
         self.tables.append(full)
         return self.spark.table(full)
 
+    def hold(self, df: DataFrame, table: str) -> DataFrame:
+        """Write intermediate rows of this run; they are dropped with the staging tables."""
+        full = f"`{self.database}`.`{table}`"
+        df.write.format("parquet").saveAsTable(full)
+        self.tables.append(full)
+        return self.spark.table(full)
+
     def drop(self) -> None:
         for full in self.tables:
             self.spark.sql(f"DROP TABLE IF EXISTS {full}")

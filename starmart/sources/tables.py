@@ -14,8 +14,8 @@ _PRODUCT = "ProductId bigint, ProductName string, SupplierId bigint, CategoryId
 _EMPLOYEE = ("EmployeeId bigint, LastName string, FirstName string, BirthDate timestamp_ntz, Photo string, "
              "Notes string")
 
-# Declared extract schemas: reading with them skips schema inference and
-# fails fast if an extract arrives with different columns or types.
+# Declared extract schemas. Spark reads a declared column that a file lacks as null, so the
+# columns of each extract are compared with its declaration first.
 SOURCE_SCHEMAS: dict[str, str] = {
     "categories": "CategoryId bigint, CategoryName string, Description string",
     "shippers": "ShipperId bigint, ShipperName string, Phone string",
@@ -31,15 +31,24 @@ SOURCE_SCHEMAS: dict[str, str] = {
     "employee_updates": _EMPLOYEE + ", BatchDate date",
     "customer_updates": _CUSTOMER + ", BatchDate date",
     "landing_lines": "FileName string, LineNo bigint, Line string",
+    "extract_lines": "FileName string, LineNo bigint, Line string",
 }
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one extract, ``<source_dir>/<name>.parquet``, with its declared schema when known."""
-    reader = spark.read
-    if name in SOURCE_SCHEMAS:
-        reader = reader.schema(SOURCE_SCHEMAS[name])
-    return reader.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    """Read one extract, ``<source_dir>/<name>.parquet``, with its declared schema when known.
+
+    Raises ``ValueError`` when the extract lacks a declared column.
+    """
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    found = spark.read.parquet(path)
+    if name not in SOURCE_SCHEMAS:
+        return found
+    declared = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
+    missing = {c.lower() for c in declared.columns} - {c.lower() for c in found.columns}
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    return declared
 
 
 class Sources:

@@ -8,7 +8,7 @@ from csv_plain_parser import parse_file_lines
 from oracle import data_dir
 
 from starmart.plans import landing as L
-from starmart.sources.landing import DETAIL_FIELDS, ORDER_FIELDS
+from starmart.sources.landing import DETAIL_FIELDS, ORDER_FIELDS, LoadRejected
 from starmart.sources.tables import Sources
 
 
@@ -30,11 +30,12 @@ def test_continue_load_matches_plain_parser(spark, which, prefix, fields, run):
     assert len(got) + len(bad) == n_data
 
 
-def test_strict_load_fails_without_rows_when_any_line_is_bad(spark):
+def test_strict_load_fails_when_any_line_is_bad(spark):
     src = data_dir("sf0.01")
     _, bad = parse_file_lines(_landing_rows(src), "orders", ORDER_FIELDS)
     assert bad, "the landed files carry bad lines"
-    assert L.run_landing_orders_load(spark, src).count() == 0
+    with pytest.raises(LoadRejected):
+        L.run_landing_orders_load(spark, src)
 
 
 def test_incremental_fact_load_survives_stop_and_restart(spark, tmp_path):
@@ -144,3 +145,72 @@ def test_file_landing_late_for_a_loaded_day_is_loaded_once(spark, tmp_path):
     combined = L.LandedFactLoader(spark, root, lines, src).run()
     one_shot = L.LandedFactLoader(spark, str(tmp_path / "once"), lines, src).run()
     assert Counter(map(tuple, combined.collect())) == Counter(map(tuple, one_shot.collect()))
+
+
+def test_files_are_loaded_whatever_follows_their_prefix(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    src = Sources(spark, data_dir("odd"))
+    lines = src.landing_lines
+    renamed = lines.withColumn("FileName", F.regexp_replace("FileName", r"_2025-01-(0[2-5])\.csv$", "_part$1.csv"))
+    assert renamed.where(F.col("FileName").contains("_part")).count() > 0
+    rows = lambda df, name: Counter(map(tuple, L.LandedFactLoader(spark, str(tmp_path / name), df, src).run().collect()))
+    assert rows(renamed, "renamed") == rows(lines, "given")
+
+
+def test_long_and_odd_fields(spark, tmp_path):
+    from starmart.sources.csv_files import export_csv, read_csv_text
+    from starmart.sources.landing import load_continue
+
+    # Made-up lines: a very long field, carriage returns inside and after fields.
+    lines = ['h', f'"{"x" * 100_000}","4"', '"a","4\r"', '"b","4"\r\r', '"c","4"\r', '"d,""e""",']
+    df = spark.createDataFrame([("f.csv", i + 1, t) for i, t in enumerate(lines)], "FileName string, LineNo long, Line string")
+    good, rejected = load_continue(df, None, (("name", "string"), ("n", "int")))
+    assert {(r["name"][:9], r["n"]) for r in good.collect()} == {("x" * 9, 4), ("c", 4), ('d,"e"', None)}
+    assert {r["LineNo"] for r in rejected.collect()} == {3, 4}
+    texts = spark.createDataFrame([("a\nb", "1"), ("c\r\nd", None), ("", '"')], "x string, y string")
+    export_csv(texts, str(tmp_path / "export"))
+    assert Counter(map(tuple, read_csv_text(spark, str(tmp_path / "export"), ["x", "y"]).select("x", "y").collect())) == \
+        Counter(map(tuple, texts.collect()))
+
+
+def test_one_file_is_read_in_blocks_and_numbered(spark, tmp_path):
+    from starmart.sources.csv_files import read_text_lines
+
+    (tmp_path / "one.csv").write_text("".join(f"line {i}\n" for i in range(1, 50_001)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        df = read_text_lines(spark, str(tmp_path / "one.csv"))
+        assert all(r["Line"] == f"line {r['LineNo']}" for r in df.collect()) and df.count() == 50_000
+        assert spark.read.text(str(tmp_path / "one.csv")).rdd.getNumPartitions() > 4
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_extract_without_a_declared_column_is_refused(spark, tmp_path):
+    spark.range(1).selectExpr("id ShipperId", "'x' Name").write.parquet(str(tmp_path / "shippers.parquet"))
+    with pytest.raises(ValueError, match="phone, shippername"):
+        Sources(spark, str(tmp_path)).shippers
+
+
+def test_staging_appends_to_an_existing_table(spark):
+    src, name = data_dir("odd"), "kept_staging"
+    once = L.run_staging_append(spark, src, database=name).count()
+    assert L.run_staging_append(spark, src, database=name).count() == 2 * once
+
+
+def test_star_from_raw_csv_lines(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from starmart.plans.star import run_csv_star_load
+    from starmart.sources.store import Store
+
+    src = data_dir("sf0.001")
+    assert run_csv_star_load(spark, src, Store(spark, str(tmp_path / "s"), "csv_star")).count() > 0
+    bad = spark.read.parquet(f"{src}/extract_lines.parquet").withColumn(
+        "Line", F.when((F.col("LineNo") == 2) & F.col("FileName").endswith("/orders.csv"), "x").otherwise(F.col("Line")))
+    bad.write.parquet(str(tmp_path / "bad/extract_lines.parquet"))
+    store = Store(spark, str(tmp_path / "t"), "csv_star_bad")
+    with pytest.raises(LoadRejected):
+        run_csv_star_load(spark, str(tmp_path / "bad"), store)
+    assert not store.exists("fact_orderdetails")

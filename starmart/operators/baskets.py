@@ -1,65 +1,84 @@
-"""Market-basket mining with Spark's parallel FP-growth.
+"""Market-basket mining for sets of up to three products.
 
-A basket is the set of distinct products of one order's current lines with a
-positive quantity. FP-growth never enumerates all pairs inside a basket: each
-basket is cut into per-item-group prefixes, and every group mines its own
-conditional FP-tree, so a very large basket costs work linear in its size per
-group rather than quadratic.
+A basket is the set of distinct products of one order's current lines with a positive quantity. Larger
+sets are built from smaller frequent ones only: products that are too rare are dropped before baskets
+are joined to themselves, and only frequent pairs are extended to triples. Sets of four or more are
+never formed, so baskets that many orders share cost no more than their pairs and triples.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.current import current_lines
 
 
-def baskets(order_lines: DataFrame) -> DataFrame:
-    """One row per order: ``items`` = its distinct ProductIds."""
+def basket_items(order_lines: DataFrame) -> DataFrame:
+    """Distinct ``basket, item`` of all orders, written once; lines without an order form one basket."""
     lines = current_lines(order_lines).where(F.col("ProductId").isNotNull() & (F.col("Quantity") > 0))
-    return lines.groupBy("OrderId").agg(F.array_sort(F.collect_set("ProductId")).alias("items"))
+    return lines.select(F.struct("OrderId").alias("basket"), F.col("ProductId").alias("item")).distinct().checkpoint()
 
 
-def _fp_model(basket_df: DataFrame, min_count: int, min_confidence: float = 0.0):
-    n = basket_df.count()
-    # FP-growth keeps itemsets with count >= ceil(minSupport * n); aim between
-    # two integers so rounding cannot move the threshold.
-    support = max(min_count - 0.5, 0.5) / max(n, 1)
-    fp = FPGrowth(itemsCol="items", minSupport=min(support, 1.0), minConfidence=min_confidence)
-    return fp.fit(basket_df), n
+def basket_count(items: DataFrame) -> int:
+    return items.select("basket").distinct().count()
 
 
-def frequent_itemsets(order_lines: DataFrame, min_support: float = 0.001, max_size: int = 3) -> DataFrame:
-    """Product sets of up to ``max_size`` items in at least ``min_support`` of baskets."""
-    b = baskets(order_lines).cache()
-    n = b.count()
-    min_count = max(1, math.ceil(min_support * n - 1e-9))
-    model, _ = _fp_model(b, min_count)
-    return model.freqItemsets.where(F.size("items") <= max_size).select(
-        F.array_sort("items").alias("items"), F.size("items").alias("size"),
-        F.col("freq").cast("bigint").alias("orders"), (F.col("freq") / F.lit(n)).alias("support"),
-    ).where(F.col("orders") >= min_count)
+def frequent_items(items: DataFrame, min_orders: int) -> DataFrame:
+    return items.groupBy("item").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
+
+
+def _pairs_in_baskets(items: DataFrame, min_orders: int) -> DataFrame:
+    """``basket, a, b`` with a < b, both frequent."""
+    kept = items.join(frequent_items(items, min_orders).select("item"), "item")
+    a, b = (kept.select("basket", F.col("item").alias(n)) for n in ("a", "b"))
+    return a.join(b, "basket").where("a < b")
+
+
+def frequent_pairs(items: DataFrame, min_orders: int) -> DataFrame:
+    return _pairs_in_baskets(items, min_orders).groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders")).where(
+        F.col("orders") >= min_orders)
+
+
+def frequent_triples(items: DataFrame, pairs: DataFrame, min_orders: int) -> DataFrame:
+    """Triples all of whose pairs are frequent, counted over baskets."""
+    held = _pairs_in_baskets(items, min_orders).join(pairs.select("a", "b"), ["a", "b"])
+    further = held.select("basket", "a", F.col("b").alias("c"))
+    last = pairs.select(F.col("a").alias("b"), F.col("b").alias("c"))
+    return held.join(further, ["basket", "a"]).where("b < c").join(last, ["b", "c"]).groupBy("a", "b", "c").agg(
+        F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
+
+
+def frequent_itemsets(order_lines: DataFrame, min_support: float = 0.001) -> DataFrame:
+    """Product sets of one to three items in at least ``min_support`` of baskets."""
+    items = basket_items(order_lines)
+    n = basket_count(items)
+    least = max(1, math.ceil(min_support * n - 1e-9))
+    pairs = frequent_pairs(items, least).checkpoint()
+    sets = [df.select(F.array(*names).alias("items"), F.lit(len(names)).alias("size"), "orders") for df, names in (
+        (frequent_items(items, least), ["item"]), (pairs, ["a", "b"]),
+        (frequent_triples(items, pairs, least), ["a", "b", "c"]))]
+    return sets[0].unionByName(sets[1]).unionByName(sets[2]).withColumn("support", F.col("orders") / F.lit(n))
 
 
 def product_pairs(order_lines: DataFrame, min_orders: int = 5) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_orders`` baskets."""
-    model, _ = _fp_model(baskets(order_lines).cache(), min_orders)
-    pairs = model.freqItemsets.where(F.size("items") == 2)
-    return pairs.select(
-        F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"),
-        F.col("freq").cast("bigint").alias("orders"),
-    ).where(F.col("orders") >= min_orders)
+    return frequent_pairs(basket_items(order_lines), min_orders).select(
+        F.col("a").alias("product_a"), F.col("b").alias("product_b"), "orders")
 
 
 def pair_rules(order_lines: DataFrame, min_orders: int = 5, min_confidence: float = 0.1) -> DataFrame:
     """Single-product rules with support, confidence and lift."""
-    model, _ = _fp_model(baskets(order_lines).cache(), min_orders, min_confidence)
-    rules = model.associationRules.where((F.size("antecedent") == 1) & (F.size("consequent") == 1))
-    return rules.select(
-        F.col("antecedent")[0].alias("antecedent"), F.col("consequent")[0].alias("consequent"),
-        F.col("support").cast("double"), F.col("confidence").cast("double"), F.col("lift").cast("double"),
+    items = basket_items(order_lines)
+    n = float(basket_count(items))
+    pairs = frequent_pairs(items, min_orders).select("a", "b", "orders")
+    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "orders"))
+    single = frequent_items(items, min_orders)
+    of = lambda name: single.select(F.col("item").alias(name), F.col("orders").alias(f"n_{name}"))
+    confidence = F.col("orders") / F.col("n_a")
+    return both.join(of("a"), "a").join(of("b"), "b").select(
+        F.col("a").alias("antecedent"), F.col("b").alias("consequent"), (F.col("orders") / F.lit(n)).alias("support"),
+        confidence.alias("confidence"), (confidence / (F.col("n_b") / F.lit(n))).alias("lift"),
     ).where(F.col("confidence") >= min_confidence)

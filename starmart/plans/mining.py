@@ -13,7 +13,7 @@ def run_market_basket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
-    return frequent_itemsets(Sources(spark, source_dir).order_lines, min_support=0.001, max_size=3)
+    return frequent_itemsets(Sources(spark, source_dir).order_lines, min_support=0.001)
 
 
 def run_association_rules(spark: SparkSession, source_dir: str) -> DataFrame:

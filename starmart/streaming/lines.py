@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import line_total
 from starmart.operators.current import LINE_COLUMNS, latest_by_key, unique_orders
+from starmart.sources.store import scratch_dir
 from starmart.streaming.commits import BatchCommitLog
 
 LINE_SCHEMA = "OrderDetailId bigint, OrderId bigint, ProductId bigint, Quantity int, ExtractedAt timestamp_ntz"
@@ -126,6 +127,14 @@ def line_versions_state(lines: DataFrame) -> DataFrame:
     )
 
 
+def dated_orders(order_headers: DataFrame) -> DataFrame:
+    """One row per dated order, written once before a stream starts and read by every micro-batch."""
+    spark = order_headers.sparkSession
+    path = scratch_dir(spark, "stream_orders")
+    unique_orders(order_headers).where(F.col("OrderDate").isNotNull()).select("OrderId", "OrderDate").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 class DailyRevenue:
     """Revenue per order date kept up to date from a stream of order lines.
 
@@ -139,9 +148,7 @@ class DailyRevenue:
 
     def __init__(self, spark: SparkSession, root: str, order_headers: DataFrame, products: DataFrame):
         self.log = BatchCommitLog(spark, root)
-        self.orders = unique_orders(order_headers).where(F.col("OrderDate").isNotNull()).select(
-            "OrderId", F.to_date("OrderDate").alias("order_date")
-        )
+        self.orders = dated_orders(order_headers).select("OrderId", F.to_date("OrderDate").alias("order_date"))
         self.products = products.select("ProductId", "Price")
 
     def _priced(self, versions: DataFrame, sign: int) -> DataFrame:
@@ -211,7 +218,7 @@ def late_line_alerts(lines: DataFrame, order_headers: DataFrame, late_after_days
     within a one-day watermark on ExtractedAt, which bounds the state because
     the stream arrives in extract order.
     """
-    orders = unique_orders(order_headers).where(F.col("OrderDate").isNotNull()).select("OrderId", "OrderDate")
+    orders = dated_orders(order_headers)
     lag = F.timestamp_diff("SECOND", F.col("OrderDate"), F.col("ExtractedAt"))
     return (
         lines.withColumn("_event", F.col("ExtractedAt").cast("timestamp"))

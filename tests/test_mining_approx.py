@@ -47,3 +47,15 @@ def test_heavy_hitters_exact(spark, sf001):
     counts = dict(con.execute("SELECT ProductId, COUNT(*) FROM order_lines WHERE ProductId IS NOT NULL GROUP BY 1").fetchall())
     assert all(counts[p] >= 0.009 * total and abs(n - counts[p]) <= 0.001 * total for p, n in got.items())
     assert {p for p, n in counts.items() if n >= 0.01 * total} <= set(got)
+
+
+def test_shared_large_baskets_give_their_pairs(spark):
+    import datetime as dt
+
+    from starmart.operators.baskets import product_pairs
+
+    # made up: five equal orders of forty products
+    rows = [(o * 100 + p, o, p, 1, dt.datetime(2024, 1, 1)) for o in range(5) for p in range(40)]
+    lines = spark.createDataFrame(rows, "OrderDetailId long, OrderId long, ProductId long, Quantity int, ExtractedAt timestamp_ntz")
+    got = {tuple(r) for r in product_pairs(lines).collect()}
+    assert got == {(a, b, 5) for a in range(40) for b in range(a + 1, 40)}

@@ -43,3 +43,31 @@ def test_recommendations_ten_per_customer(spark, sf0001):
     per = recs.groupBy("customer_id").agg(F.count("*").alias("n"), F.countDistinct("product_id").alias("d"))
     assert per.where("n != d or n > 10").count() == 0
     assert recs.where("rank < 1 or rank > 10").count() == 0
+
+
+def test_forecast_of_a_discontinued_category_starts_with_the_others(spark):
+    # Made-up history: one category stopped selling a year before the other.
+    rows = [(i, c, 2023 + i // 12, i % 12 + 1, Decimal(100)) for c, n in ((1, 24), (2, 12)) for i in range(n)]
+    lines = spark.createDataFrame(rows, "OrderId long, CategoryId long, rok int, mesiac int, revenue decimal(31,2)")
+    cats = spark.createDataFrame([(1, "Tea"), (2, "Ice")], "CategoryId long, CategoryName string")
+    got = {(r.category_name, r.rok, r.mesiac) for r in M.monthly_revenue_forecast(lines, cats, 2).collect()}
+    assert got == {(c, 2025, m) for c in ("Tea", "Ice") for m in (1, 2)}
+
+
+def test_recommendations_follow_shared_orders(spark):
+    # Made-up orders: tea (1) and cups (2) sell together; customer 9 has only tea.
+    rows = [(o, 7, p, 1) for o in range(3) for p in (1, 2)] + [(10, 8, 3, 1), (11, 9, 1, 2)]
+    lines = spark.createDataFrame(rows, "OrderId long, CustomerId long, ProductId long, Quantity int")
+    got = {(r.customer_id, r["rank"]): r.product_id for r in M.product_recommendations(lines).collect()}
+    assert got[9, 1] == 2 and got[9, 2] == 3 and got[7, 1] == 3
+
+
+def test_sampled_revenue_is_near_the_whole(spark, sf001):
+    from starmart.plans import sales
+
+    total = lambda df, column: float(df.agg(F.sum(column)).first()[0])
+    sample = sales.run_sampled_revenue_estimate(spark, sf001)
+    money = [c for c, t in sample.dtypes if "revenue" in c][0]
+    whole = total(sales.run_cumulative_monthly_revenue(spark, sf001), "revenue")
+    assert 0.5 * whole < total(sample, money) < 1.7 * whole
+    assert sorted(map(tuple, sample.collect())) == sorted(map(tuple, sales.run_sampled_revenue_estimate(spark, sf001).collect()))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.dimensions import customer_columns, employee_columns, product_columns
+from starmart.sources.store import scratch_dir
 
 HISTORY_START = dt.date(2023, 12, 1)
 
@@ -128,10 +129,16 @@ def versions_as_of(rows: DataFrame, versions: DataFrame, key: Column, date: Colu
 
     Versions of a key are contiguous; the first one is also used for dates
     before it. This is an equi-join on the key with a range condition, so
-    Spark can broadcast a small version table or sort-merge a large one.
+    Spark can broadcast a small version table or sort-merge a large one. The
+    prepared versions are written first: read from files, they leave Spark free to
+    split the rows of one frequent key over several tasks.
     """
+    spark = versions.sparkSession
     first = F.min("valid_from").over(Window.partitionBy("productsId"))
-    v = versions.withColumn("_from", F.when(F.col("valid_from") == first, F.lit(None)).otherwise(F.col("valid_from")))
+    path = scratch_dir(spark, "versions")
+    versions.withColumn(
+        "_from", F.when(F.col("valid_from") != first, F.col("valid_from"))).write.parquet(path)
+    v = spark.read.parquet(path)
     cond = (
         (key == v["productsId"])
         & (v["_from"].isNull() | (date >= v["_from"]))

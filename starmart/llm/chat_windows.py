@@ -68,17 +68,24 @@ def chat_windows(conversations: DataFrame, budget: int = BUDGET, history: int =
     turns = (rows.select("*", (F.row_number().over(order) - 1).alias("no"), upto.alias("upto"))
              .groupBy("conv_id")
              .agg(F.array_sort(F.collect_list(F.struct("no", "role", "text", "tokens", "upto"))).alias("turns")))
-    spans = (turns.withColumn("starts", _starts(F.col("turns"), budget, history))
-             .select("conv_id", "turns", "starts", F.posexplode("starts").alias("window", "first"))
-             .withColumn("until", F.coalesce(F.try_element_at("starts", F.col("window") + 2), F.size("turns"))))
-    before = F.when(F.col("first") == 0, F.lit(0)).otherwise(
-        F.col("turns")[F.greatest(F.col("first") - 1, F.lit(0))]["upto"])
-    system = F.when(F.col("turns")[0]["role"] == "system", F.col("turns")[0]["tokens"]).otherwise(0)
-    left = budget - system - (F.col("turns")[F.col("until") - 1]["upto"] - before)
-    near = lambda t: (t["no"] >= F.col("first")) | (
-        before - t["upto"] + t["tokens"] <= F.least(F.lit(history), left))
-    wanted = F.filter("turns", lambda t: (t["no"] < F.col("until")) & (
-        near(t) | ((t["no"] == 0) & (t["role"] == "system"))))
+    starts, size = F.col("starts"), F.size("turns")
+    ends = F.concat(F.slice(starts, F.lit(2), F.size(starts)), F.array(size))
+    bounds = F.arrays_zip(starts.alias("first"), ends.alias("until"))
+    # a turn has four tokens at least, so history reaches back no further than this
+    low = lambda b: F.greatest(b["first"] - history // 4 - 1, F.lit(0))
+    first_turn = lambda b: F.col("turns")[b["first"]]
+    cut = F.transform("bounds", lambda b: F.struct(
+        b["first"].alias("first"), (first_turn(b)["upto"] - first_turn(b)["tokens"]).alias("before"),
+        F.filter(F.slice("turns", F.lit(1), F.least(low(b), F.lit(1))), lambda t: t["role"] == "system").alias("system"),
+        F.slice("turns", low(b) + 1, b["until"] - low(b)).alias("turns")))
+    spans = (turns.withColumn("starts", _starts(F.col("turns"), budget, history)).withColumn("bounds", bounds)
+             .select("conv_id", F.posexplode(cut).alias("window", "cut")).select("conv_id", "window", "cut.*")
+             .withColumn("turns", F.concat("system", "turns")))
+    lead = F.col("turns")[0]
+    system = F.when((lead["no"] == 0) & (lead["role"] == "system"), lead["tokens"]).otherwise(0)
+    left = budget - system - (F.element_at("turns", -1)["upto"] - F.col("before"))
+    wanted = F.filter("turns", lambda t: (t["no"] >= F.col("first")) | ((t["no"] == 0) & (t["role"] == "system")) | (
+        F.col("before") - t["upto"] + t["tokens"] <= F.least(F.lit(history), left)))
     head = lambda t: F.concat(F.lit(START), _escape_role(t["role"]), F.lit("\n"))
     parts = F.transform("wanted", lambda t: F.struct(
         head(t).alias("head"), escape(t["text"]).alias("body"),

@@ -43,3 +43,14 @@ def test_later_windows_repeat_system_and_history_masked(spark):
     assert len(targets) == 4 and targets[0] == "six seven eight"
     single = [w for w in found if w["n_tokens"] > 60]
     assert all(w["text"].count("<|im_start|>") == 2 for w in single)
+
+
+def test_long_conversation(spark):
+    # made up: one conversation of many short turns
+    rows = spark.range(20_000).selectExpr("1L conv_id", "id turn", "if(id = 0, 'system', 'assistant') role",
+                                          "concat('turn ', id) text")
+    windows = chat_windows(rows, 64, 16)
+    assert windows.where("n_tokens > 64").isEmpty()
+    found = read_back(windows).first()
+    loss = "".join(f"turn {i}" for i in range(1, 20_000))
+    assert (found["n_turns"], found["loss_sha256"]) == (20_000, sha(loss))

@@ -26,6 +26,7 @@ from starmart.llm.scratch import stored, table
 BLOCK_DOCUMENTS = 512
 MAX_REPEATS = 2.0
 SEED = 17
+ADDED = ("mix_tokens", "mix_pass", "mix_place")
 
 
 def word_count(text: Column) -> Column:
@@ -70,19 +71,24 @@ def find_exponent(sources: DataFrame, target_entropy: float | None, max_repeats:
 def mix_sources(docs: DataFrame, target_entropy: float | None = None, max_repeats: float | None = MAX_REPEATS,
                 budget: int | None = None, tokens: Column | None = None, id_col: str = "doc_id",
                 source_col: str = "source", text_col: str = "text", seed: int = SEED) -> DataFrame:
-    """``docs`` with one row per use of a document, and the columns ``mix_tokens, mix_pass, mix_place``.
+    """``docs`` with one row per use of a document, and the columns ``mix_tokens, mix_pass, mix_place``, which
+    replace columns of the same names.
 
     ``mix_pass`` numbers the uses of a document from 1; reading by ``mix_pass, mix_place`` interleaves the
     blocks of all sources. ``max_repeats`` limits how much oftener the smallest source is read than the largest.
     """
     tokens = word_count(F.col(text_col)) if tokens is None else tokens
-    counted = docs.withColumn("mix_tokens", tokens)
-    totals = counted.groupBy(F.col(source_col).alias("mix_source")).agg(
-        F.sum("mix_tokens").alias("total"), F.count(F.lit(1)).alias("documents"))
+    # numbered names, so that columns of the caller's never clash with the ones added here
+    given = {name: f"given_{i}" for i, name in enumerate(docs.columns)}
+    key, text = F.col(given[id_col]), F.col(given[text_col])
+    counted = docs.select(*[F.col(name).alias(own) for name, own in given.items()],
+                          F.col(source_col).alias("source"), tokens.alias("mix_tokens"))
+    result = lambda rows: rows.select(*[F.col(own).alias(name) for name, own in given.items() if name not in ADDED], *ADDED)
+    totals = counted.groupBy("source").agg(F.sum("mix_tokens").alias("total"), F.count(F.lit(1)).alias("documents"))
     totals = stored(totals, "mixing")
     whole = totals.agg(F.sum("total")).first()[0]
     if not whole:
-        return counted.withColumns({"mix_pass": F.lit(1), "mix_place": F.lit(0).cast("long")})
+        return result(counted.withColumns({"mix_pass": F.lit(1), "mix_place": F.lit(0).cast("long")}))
     sources = totals.withColumn("share", F.col("total") / F.lit(whole))
     exponent = find_exponent(sources, target_entropy, max_repeats)
     norm = _measure(sources, [exponent])[0][0]
@@ -90,19 +96,20 @@ def mix_sources(docs: DataFrame, target_entropy: float | None = None, max_repeat
     if budget is None:
         budget = sources.agg(F.max(F.col("total") / weight)).first()[0]
     times = F.round(weight * budget / F.col("total"), 9)
-    plan = sources.select("mix_source", F.floor(times).cast("int").alias("full"), (times - F.floor(times)).alias("part"),
+    plan = sources.select(F.col("source").alias("mix_source"), F.floor(times).cast("int").alias("full"),
+                          (times - F.floor(times)).alias("part"),
                           F.ceil(F.col("documents") / BLOCK_DOCUMENTS).alias("blocks"))
-    rows = counted.join(plan, counted[source_col].eqNullSafe(plan["mix_source"]))
-    rows = rows.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), id_col), F.col("blocks")))
+    rows = counted.join(plan, counted["source"].eqNullSafe(plan["mix_source"]))
+    # ids may repeat or be null, so the text has a say in the block
+    rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), key, text)).withColumn("block", F.pmod("draw", "blocks"))
     block = Window.partitionBy("mix_source", "block")
-    order = block.orderBy(F.xxhash64(F.lit(seed + 1), id_col), id_col).rowsBetween(Window.unboundedPreceding, 0)
+    order = block.orderBy(F.xxhash64(F.lit(seed + 1), "draw"), key, "mix_tokens").rowsBetween(Window.unboundedPreceding, 0)
     middle = F.sum("mix_tokens").over(order) - F.col("mix_tokens") / 2
     extra = (middle < F.col("part") * F.sum("mix_tokens").over(block)).cast("int")
     place = F.xxhash64(F.lit(seed), "mix_pass", "mix_source", "block")
-    return (rows.withColumn("uses", F.col("full") + extra).where("uses > 0")
-            .withColumn("mix_pass", F.explode(F.sequence(F.lit(1), "uses")))
-            .withColumn("mix_place", place)
-            .select(*docs.columns, "mix_tokens", "mix_pass", "mix_place"))
+    return result(rows.withColumn("uses", F.col("full") + extra).where("uses > 0")
+                  .withColumn("mix_pass", F.explode(F.sequence(F.lit(1), "uses")))
+                  .withColumn("mix_place", place))
 
 
 def run_source_mix(spark: SparkSession, source_dir: str) -> DataFrame:

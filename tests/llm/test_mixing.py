@@ -46,3 +46,11 @@ def test_odd_rows(odd_docs, no_docs):
     assert {r["doc_id"] for r in found.collect()} == {r["doc_id"] for r in odd_docs.collect()}
     assert found.columns[:len(odd_docs.columns)] == odd_docs.columns
     assert mix_sources(no_docs).collect() == []
+
+
+def test_columns_of_any_name_pass_through(spark):
+    names = ("total", "documents", "share", "full", "part", "blocks", "block", "draw", "uses", "mix_source")
+    docs = made(spark, {"a": 30, "b": 3}).withColumns({n: F.lit(n) for n in names})
+    found = mix_sources(docs)
+    assert found.columns == [*docs.columns, "mix_tokens", "mix_pass", "mix_place"]
+    assert {tuple(r) for r in found.select(*names).collect()} == {names}

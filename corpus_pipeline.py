@@ -8,7 +8,8 @@ The stages run in order, each on everything its predecessor kept:
 4. mixing: sources are evened out; documents of smaller sources appear more than once.
 5. packing: documents become pieces of 2048-token sequences.
 
-All stages but the last return the columns they were given. Null ids are never treated as copies.
+All stages but the last return the columns they were given. Ids may repeat or be null: copies are told by their
+text, and of rows that repeat both id and text one stays.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import exact_copies, language, mixing, near_copies, packing
 from starmart.llm.scratch import stored, table, tokenizer_file
+from starmart.llm.survivors import keep_marked
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,13 +31,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    gone = exact_copies.exact_copies(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return keep_marked(docs, exact_copies.exact_copies(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    gone = near_copies.near_copies(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return keep_marked(docs, near_copies.near_copies(docs))
 
 
 def even_out_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ one entry, so a text that fills a third of the corpus reaches its bucket as one
 owning a bucket compares the bytes of entries with equal keys, chains different texts that share a key,
 and writes the bucket's entries to the shared folder. Rows then look up their entry by key and digest.
 
-Null texts count as empty. Of equal texts the row with the largest id stays. Rows that repeat an id
-with the same text stay or go together. An empty table gives an empty result.
+Null texts count as empty. Of equal texts the row with the largest id stays; a null id is smaller than any
+other. Rows that repeat an id with the same text stay or go together. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -22,10 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.scratch import stored, table
+from starmart.llm.survivors import text_key
 from starmart.llm.text_batches import text_slices
 
 MAX_DEPTH = 16
 FOLD_BYTES = 16 << 20
+NO_ID = -(1 << 63)
 ENTRY = "key long, text string, text_sha256 string, keep_id long, copies long, bucket int"
 
 
@@ -57,14 +59,14 @@ def _slot(key: Column) -> Column:
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  capacity: int | None = None) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id, keep_id, group_size, kept, text_sha256``.
+    """One row per row of ``docs``: ``doc_id, keep_id, group_size, kept, text_sha256, text_key``.
 
     ``capacity`` is the number of rows a bucket holds before it splits; by default an eighth of an even
     share of the rows over the session's shuffle partitions.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("key"),
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_key(F.col(text_col)).alias("key"),
                        F.sha2(text, 256).alias("text_sha256"), text.alias("text"))
     counts = rows.groupBy(_slot(F.col("key")).cast("int").alias("slot")).count().toPandas()
     of_slot = np.zeros(1 << MAX_DEPTH, np.int64)
@@ -77,7 +79,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         """Copies within a stretch of a task's rows as one entry each."""
         for batch in text_slices(batches, limit=FOLD_BYTES):
             keys = batch.column("key").to_numpy(zero_copy_only=False)
-            ids = batch.column("doc_id").fill_null(-1).to_numpy(zero_copy_only=False)
+            ids = batch.column("doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False)
             frame = pd.DataFrame({"key": keys, "sha": batch.column("text_sha256").to_pandas(), "id": ids})
             grouped = frame.groupby(["key", "sha"], sort=False)["id"]
             first = ~frame.duplicated(["key", "sha"]).to_numpy()
@@ -93,12 +95,13 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     entries = rows.mapInArrow(folded, ENTRY)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     owned = entries.repartition(partitions, "bucket").groupBy("bucket", "key", "text", "text_sha256").agg(
-        F.max("keep_id").alias("keep_id"), F.sum("copies").alias("group_size"))
+        F.nullif(F.max("keep_id"), F.lit(NO_ID)).alias("keep_id"), F.sum("copies").alias("group_size"))
     index = stored(owned.drop("text"), "exact_copies").drop("bucket")
     return rows.drop("text").join(index, ["key", "text_sha256"]).select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256",
+        F.col("key").alias("text_key"))
 
 
 def run_exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of identical texts every document belongs to, and which document of it stays."""
-    return exact_copies(table(spark, source_dir, "documents"))
+    return exact_copies(table(spark, source_dir, "documents")).drop("text_key")

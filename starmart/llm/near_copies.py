@@ -9,7 +9,7 @@ link to the smallest only, which joins the same documents as all pairs would.
 
 Equal fingerprints enter the index once, however many documents share them. A text with fewer words
 than a shingle is one shingle; a null text or one without words has fingerprint zero, linked like any other.
-Repeated rows share a component.
+Repeated rows share a component. A null id is larger than any other.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.components import components
 from starmart.llm.scratch import stored, table
+from starmart.llm.survivors import text_key
 from starmart.llm.text_batches import text_slices
 
 SHINGLE_WORDS = 3
@@ -53,15 +54,17 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``bits``, the fingerprint as a signed 64-bit number."""
+    """``doc_id``, ``text_key`` (a hash of the text) and ``bits``, the fingerprint as a signed 64-bit number."""
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             found = np.array([fingerprint(t, words) for t in batch.column("text").to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))],
-                                             names=["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(found.view(np.int64))],
+                names=["doc_id", "text_key", "bits"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(each, "doc_id long, bits long")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_key(F.col(text_col)).alias("text_key"),
+                       F.col(text_col).alias("text"))
+    return rows.mapInArrow(each, "doc_id long, text_key long, bits long")
 
 
 def _ball(bits: DataFrame, radius: int) -> DataFrame:
@@ -91,15 +94,22 @@ def fingerprint_links(bits: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS,
                 max_bits: int = MAX_BITS) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id, bits, component_id``, the smallest id of its near copies."""
+    """One row per row of ``docs``: ``doc_id, text_key, bits, component_id, kept``.
+
+    ``component_id`` is the smallest id of the row's near copies. ``kept`` marks the row that stands for them:
+    the one with that id and, where the id repeats, with the smallest ``text_key``.
+    """
     rows = stored(fingerprints(docs, id_col, text_col, words), "near_copies")
-    first = rows.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    first = rows.groupBy("bits").agg(F.min(place).alias("first"))
     roots = components(fingerprint_links(first.select("bits"), max_bits)).withColumnRenamed("node", "bits")
-    rooted = first.join(roots, "bits", "left").select("bits", "first_id", F.coalesce("root", "bits").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    rooted = first.join(roots, "bits", "left").select("bits", "first", F.coalesce("root", "bits").alias("root"))
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("first"))
     # written, so that the join below may split a fingerprint that many documents share
-    named = stored(rooted.join(smallest, "root").select("bits", "component_id"), "near_copies")
-    return rows.join(named, "bits").select("doc_id", "bits", "component_id")
+    named = stored(rooted.drop("first").join(smallest, "root").select(
+        "bits", F.col("first.doc_id").alias("component_id"), F.col("first.text_key").alias("first_key")), "near_copies")
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_key") == F.col("first_key"))
+    return rows.join(named, "bits").select("doc_id", "text_key", "bits", "component_id", kept.alias("kept"))
 
 
 def run_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,8 +23,8 @@ def test_exact_copies(spark, odd_docs, no_docs):
     for i, t in rows:
         groups[t].append(i)
     want = {(i, max(groups[t]), len(groups[t]), i == max(groups[t]), digest(t)) for i, t in rows}
-    assert {tuple(r) for r in exact_copies(odd_docs).collect()} == want
-    assert {tuple(r) for r in exact_copies(odd_docs, capacity=1).collect()} == want
+    for found in (exact_copies(odd_docs), exact_copies(odd_docs, capacity=1)):
+        assert {tuple(r) for r in found.drop("text_key").collect()} == want
     assert exact_copies(no_docs).collect() == []
 
 

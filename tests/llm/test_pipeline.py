@@ -19,6 +19,21 @@ def test_stages_keep_columns_and_remove_only_copies(spark, odd_docs, no_docs):
         assert stage(spark, no_docs, "").collect() == []
 
 
+def test_copies_are_told_by_text_where_ids_repeat(spark):
+    # made-up rows: an id with two texts, one of which is copied elsewhere, rows repeated whole, and null ids
+    other = "a long walk by the sea on a cold and windy day in spring"
+    rows = [(5, "one text"), (9, "one text"), (5, other), (7, "twice"), (7, "twice"),
+            (None, "one text"), (None, "no id"), (None, "no id"), (5, other.upper()), (3, None), (3, "")]
+    docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, text string, kept string, total int")
+    stages = dict(corpus_pipeline.STAGES)
+    kept = stages["exact copies"](spark, docs, "")
+    assert kept.columns == docs.columns
+    found = sorted(((r["doc_id"], r["text"] or "") for r in kept.collect()), key=str)
+    assert found == sorted([(9, "one text"), (5, other), (7, "twice"), (None, "no id"), (5, other.upper()), (3, "")], key=str)
+    near = [(r["doc_id"], (r["text"] or "").lower()) for r in stages["near copies"](spark, docs, "").collect()]
+    assert sorted(near, key=str) == sorted([(5, "one text"), (5, other), (7, "twice"), (None, "no id"), (3, "")], key=str)
+
+
 def test_run(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     pieces = corpus_pipeline.run(spark, folder)

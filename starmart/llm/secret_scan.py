@@ -4,7 +4,8 @@ Three patterns are always reported: assignments to password-like names, access k
 hexadecimal runs. Beyond them, long strings of letters and digits near a sensitive word are judged by
 novelty: the bytes that zstandard needs for the string when primed with the surrounding text and with a
 dictionary of identifiers common in the corpus. Names, paths and repeated codes cost few bytes; a string
-that stays near its full length is reported as ``novel``.
+that stays near its full length is reported as ``novel``. In NAME=value the value is judged, and the name
+counts among its surroundings.
 
 Spans are in characters, end exclusive, in order of start, then of kind (assign, access, hex, novel).
 Null texts count as empty. Repeated rows are reported alike.
@@ -29,7 +30,10 @@ KINDS = ("assign", "access", "hex", "novel")
 ASSIGN = re.compile(rb"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([a-z0-9+/_.=-]+)")
 ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 HEX = re.compile(rb"[0-9a-f]{24,}")
-LONG = re.compile(rb"[A-Za-z0-9+/_.=-]{16,}")
+LONG = re.compile(rb"[A-Za-z0-9+/_.-]{16,}=*")
+FOLLOWS = re.compile(rb"[A-Za-z0-9+/_.-]")
+# a name such as CLIENT_KEY_V2: words, each with digits only at its end
+NAME = re.compile(rb"[+/_.-]*(?:(?:[A-Za-z]+[0-9]*|[0-9]+)(?:[+/_.-]+|$))+")
 SENSITIVE = re.compile(rb"auth|bearer|cookie|credential|key|passw|private|pwd|secret|session|signature|token")
 BEFORE, AROUND = 48, 256
 IDENTIFIERS = 2000
@@ -61,17 +65,23 @@ def scan_text(text: str | None) -> tuple[list[dict], list[dict], list[bytes]]:
     data = (text or "").encode("utf-8", "surrogatepass")
     known = pattern_spans(data)
     taken = sorted((a, b) for _, a, b in known)
-    judged, plain, at = [], [], 0
+    judged, plain, at, name_at, name_end = [], [], 0, 0, -1
     for m in LONG.finditer(data):
         a, b = m.span()
+        since = max(0, min(a - BEFORE, name_at) if name_end == a else a - BEFORE)
+        named = data[b - 1:b] == b"=" and FOLLOWS.match(data, b) is not None
+        if named:  # else a '=' at the end is padding
+            name_at, name_end = a, b
+            b = a + len(m.group().rstrip(b"="))
+        value = data[a:b]
         while at < len(taken) and taken[at][1] <= a:
             at += 1
-        if at < len(taken) and taken[at][0] < b or not _mixed(m.group()):
+        if at < len(taken) and taken[at][0] < b or not _mixed(value):
             continue
-        if SENSITIVE.search(data[max(0, a - BEFORE):a].lower()):
+        if SENSITIVE.search(data[since:a].lower()) and not (named and NAME.fullmatch(value)):
             judged.append((3, a, b))
         else:
-            plain.append(m.group())
+            plain.append(value)
     name = lambda spans: [dict(zip(("kind", "start", "stop"), s)) for s in _characters(data, spans)]
     return name(known), [s | {"value": data[a:b], "around": data[max(0, a - AROUND):a] + b"\n" + data[b:b + AROUND]}
                          for s, (_, a, b) in zip(name(judged), judged)], plain

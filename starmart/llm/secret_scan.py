@@ -38,6 +38,10 @@ SENSITIVE = re.compile(rb"auth|bearer|cookie|credential|key|passw|private|pwd|se
 BEFORE, AROUND = 48, 256
 IDENTIFIERS = 2000
 NOVELTY = 0.9
+SHARED = 6
+# the fast strategy with a target length leaves out entropy coding of literals
+RAW_LITERALS = dict(strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=SHARED, window_log=18, hash_log=17,
+                    write_content_size=False, write_dict_id=False)
 SPAN = "array<struct<kind:int,start:int,stop:int>>"
 
 
@@ -88,12 +92,23 @@ def scan_text(text: str | None) -> tuple[list[dict], list[dict], list[bytes]]:
 
 
 def novelty(value: bytes, around: bytes, identifiers: bytes) -> float:
-    """Compressed bytes that ``value`` adds, as a part of its length."""
+    """Compressed bytes that ``value`` adds, as a part of its length.
+
+    Only repeats of ``SHARED`` bytes or more make it smaller: characters outside them are kept whole, as else long
+    random strings of few different characters would look explained.
+    """
     primed = zstandard.ZstdCompressionDict(identifiers + b"\n" + around, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    packer = zstandard.ZstdCompressor(level=3, dict_data=primed, write_content_size=False, write_dict_id=False)
+    packer = zstandard.ZstdCompressor(
+        dict_data=primed, compression_params=zstandard.ZstdCompressionParameters(**RAW_LITERALS))
     return (len(packer.compress(value)) - len(packer.compress(b""))) / len(value)
 
 
+def unexplained(value: bytes, around: bytes, identifiers: bytes) -> bool:
+    """Whether ``value`` is novel, or a long part between dots is: tokens often share all parts but the signature."""
+    parts = [p for p in value.split(b".") if len(p) >= 16 and _mixed(p)]
+    return any(novelty(p, around, identifiers) >= NOVELTY for p in dict.fromkeys([value, *parts]))
+
+
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id`` and ``spans`` (``kind`` as an index into ``KINDS``, ``start``, ``stop``)."""
     judged = "array<struct<kind:int,start:int,stop:int,value:binary,around:binary>>"
@@ -118,7 +133,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     @F.udf(SPAN)
     def novel(strings):
         return [(s["kind"], s["start"], s["stop"]) for s in strings
-                if novelty(bytes(s["value"]), bytes(s["around"]), identifiers) >= NOVELTY]
+                if unexplained(bytes(s["value"]), bytes(s["around"]), identifiers)]
 
     few = scanned.where(F.size("judged") > 0).select(
         "doc_id", F.concat("known", novel("judged")).alias("spans"))

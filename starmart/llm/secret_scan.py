@@ -4,8 +4,8 @@ Three patterns are always reported: assignments to password-like names, access k
 hexadecimal runs. Beyond them, long strings of letters and digits near a sensitive word are judged by
 novelty: the bytes that zstandard needs for the string when primed with the surrounding text and with a
 dictionary of identifiers common in the corpus. Names, paths and repeated codes cost few bytes; a string
-that stays near its full length is reported as ``novel``. In NAME=value the value is judged, and the name
-counts among its surroundings.
+that stays near its full length is reported as ``novel``, unless it is repeated in harmless places. In
+NAME=value the value is judged, and the name counts among its surroundings.
 
 Spans are in characters, end exclusive, in order of start, then of kind (assign, access, hex, novel).
 Null texts count as empty. Repeated rows are reported alike.
@@ -42,6 +42,7 @@ SHARED = 6
 # the fast strategy with a target length leaves out entropy coding of literals
 RAW_LITERALS = dict(strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=SHARED, window_log=18, hash_log=17,
                     write_content_size=False, write_dict_id=False)
+ENDS = b"+/_.=-"  # not counted when strings are compared, as a sentence may end after one
 SPAN = "array<struct<kind:int,start:int,stop:int>>"
 
 
@@ -85,7 +86,7 @@ def scan_text(text: str | None) -> tuple[list[dict], list[dict], list[bytes]]:
         if SENSITIVE.search(data[since:a].lower()) and not (named and NAME.fullmatch(value)):
             judged.append((3, a, b))
         else:
-            plain.append(value)
+            plain.append(value.strip(ENDS))
     name = lambda spans: [dict(zip(("kind", "start", "stop"), s)) for s in _characters(data, spans)]
     return name(known), [s | {"value": data[a:b], "around": data[max(0, a - AROUND):a] + b"\n" + data[b:b + AROUND]}
                          for s, (_, a, b) in zip(name(judged), judged)], plain
@@ -125,18 +126,24 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  pa.array(plain, pa.list_(pa.binary()))], names=["doc_id", "known", "judged", "plain"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    scanned = stored(rows.mapInArrow(scan, schema), "secrets")
-    common = (scanned.select(F.explode("plain").alias("word")).where(F.length("word") <= 64).groupBy("word").count()
-              .where("count > 1").orderBy(F.desc("count"), "word").limit(IDENTIFIERS).collect())
+    scanned = stored(rows.mapInArrow(scan, schema).withColumn("row", F.monotonically_increasing_id()), "secrets")
+    repeated = stored(scanned.select(F.explode("plain").alias("word")).groupBy("word").count().where("count > 1"),
+                      "identifiers")
+    common = repeated.where(F.length("word") <= 64).orderBy(F.desc("count"), "word").limit(IDENTIFIERS).collect()
     identifiers = b" ".join(bytes(r["word"]) for r in reversed(common))
 
-    @F.udf(SPAN)
+    @F.udf("array<struct<kind:int,start:int,stop:int,word:binary>>")
     def novel(strings):
-        return [(s["kind"], s["start"], s["stop"]) for s in strings
+        return [(s["kind"], s["start"], s["stop"], bytes(s["value"]).strip(ENDS)) for s in strings
                 if unexplained(bytes(s["value"]), bytes(s["around"]), identifiers)]
 
-    few = scanned.where(F.size("judged") > 0).select(
-        "doc_id", F.concat("known", novel("judged")).alias("spans"))
+    few = scanned.where(F.size("judged") > 0)
+    # the dictionary holds the most common identifiers only, this join all of them
+    fresh = few.select("row", F.explode(novel("judged")).alias("s")).select("row", "s.*").join(
+        repeated.select("word"), "word", "left_anti").groupBy("row").agg(
+        F.collect_list(F.struct("kind", "start", "stop")).alias("fresh"))
+    few = few.select("row", "doc_id", "known").join(fresh, "row", "left").select(
+        "doc_id", F.concat("known", F.coalesce("fresh", F.array().cast(SPAN))).alias("spans"))
     rest = scanned.where(F.size("judged") == 0).select("doc_id", F.col("known").alias("spans"))
     order = lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["kind"] - b["kind"])
     return rest.unionByName(few).select("doc_id", F.array_sort("spans", order).alias("spans"))

@@ -1,6 +1,8 @@
 """Model-based reports: exact recovery on constructed rows and structural checks on the extracts."""
 
+from collections import Counter, defaultdict
 from decimal import Decimal
+from itertools import count
 
 from pyspark.sql import functions as F
 
@@ -62,6 +64,51 @@ def test_recommendations_follow_shared_orders(spark):
     assert got[9, 1] == 2 and got[9, 2] == 3 and got[7, 1] == 3
 
 
+def plain_recommendations(rows, k=10):
+    """The same ranking in plain Python; ``rows`` are (order, customer, product, quantity)."""
+    sold = {(c, o, p) for o, c, p, q in rows if c is not None and q > 0}
+    n, baskets, has, both = Counter(p for _, _, p in sold), defaultdict(set), defaultdict(set), Counter()
+    for c, o, p in sold:
+        baskets[o].add(p)
+        has[c].add(p)
+    for basket in baskets.values():
+        both.update((a, b) for a in basket for b in basket if a != b)
+    alike = defaultdict(dict)
+    for (a, b), m in both.items():
+        alike[a][b] = m / (n[a] * n[b]) ** 0.5
+    common = sorted(n, key=lambda p: (-n[p], p))
+    out = {}
+    for c, mine in has.items():
+        score = Counter()
+        for a in mine:
+            score.update({b: s for b, s in alike[a].items() if b not in mine})
+        ranked = sorted(score, key=lambda p: (-round(score[p], 9), p))
+        out[c] = [(p, round(score[p], 6)) for p in
+                  (ranked + [p for p in common if p not in mine and p not in score])[:k]]
+    return out
+
+
+def test_recommendations_count_every_shared_order(spark):
+    # Made-up orders: product 99 is only the 21st most similar to each of products 1 to 5, but shared by all of
+    # them. Customer 500 has the 30 most common products and no shared order, and customer 501 everything.
+    rows, order = [], count()
+    for p in range(1, 6):
+        for q in range(20):
+            rows += [(o, 100 + p, x, 1) for o in (next(order), next(order)) for x in (p, 1000 * p + q)]
+        rows += [(o, 200 + p, x, 1) for o in [next(order)] for x in (p, 99)]
+    rows += [(next(order), 300, p, 1) for p in range(1, 6)]
+    rows += [(next(order), 500, p, 1) for p in range(5000, 5030) for _ in range(60)]
+    rows += [(next(order), 501, p, 1) for p in sorted({r[2] for r in rows})]
+    lines = spark.createDataFrame(rows, "OrderId long, CustomerId long, ProductId long, Quantity int")
+    want = plain_recommendations(rows)
+    assert want[300][0][0] == 99 and len(want[500]) == 10 and want[501] == []
+    for pairs_at_once in (1_000_000, 100):
+        got = defaultdict(list)
+        for r in M.product_recommendations(lines, pairs_at_once=pairs_at_once).orderBy("customer_id", "rank").collect():
+            got[r.customer_id].append((r.product_id, round(r.score, 6)))
+        assert got == {c: v for c, v in want.items() if v}
+
+
 def test_sampled_revenue_is_near_the_whole(spark, sf001):
     from starmart.plans import sales
 

@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.sources.store import scratch_dir
+
 
 def pk_violations(df: DataFrame, key: str, table_name: str) -> DataFrame:
     """Null or repeated key values of one table with the number of rows holding each."""
@@ -72,6 +74,16 @@ def gapless_number(
     )
 
 
+def distinct_keys(df: DataFrame, key: str) -> DataFrame:
+    """The distinct values of ``key``, written first.
+
+    Read from files, they leave Spark free to split the rows of one frequent key over several tasks of a join.
+    """
+    path = scratch_dir(df.sparkSession, "keys")
+    df.select(key).distinct().write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def assign_keys(existing: DataFrame, rows: DataFrame, key: str, order_by: list[Column]) -> DataFrame:
     """Give rows with a null ``key`` new keys after the largest key in ``existing`` and ``rows``.
 

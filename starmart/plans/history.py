@@ -14,6 +14,7 @@ from starmart.operators.current import LINE_COLUMNS, current_lines, latest_by_ke
 from starmart.operators.history import (
     band_transitions, customer_history, employee_history, product_history, versions_as_of,
 )
+from starmart.operators.keys import distinct_keys
 from starmart.sources.store import Store
 from starmart.sources.tables import Sources
 
@@ -95,7 +96,7 @@ def quarantine_reasons(lines: DataFrame, order_headers: DataFrame, products: Dat
     hdr = order_headers.groupBy(F.col("OrderId").alias("_oid")).agg(
         F.max(F.col("OrderDate").isNotNull()).alias("_dated")
     )
-    prod = products.select(F.col("ProductId").alias("_pid"))
+    prod = distinct_keys(products, "ProductId").select(F.col("ProductId").alias("_pid"))
     j = lines.join(hdr, lines["OrderId"] == hdr["_oid"], "left").join(prod, lines["ProductId"] == prod["_pid"], "left")
     reason = (
         F.when(F.col("Quantity").isNull(), "null_quantity")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.labels import iso_day, weekday_label
-from starmart.operators.keys import fk_violations, gapless_number, pk_violations, union_all
+from starmart.operators.keys import distinct_keys, fk_violations, gapless_number, pk_violations, union_all
 from starmart.schemas import CUSTOMERS, RELATIONSHIPS, TableSpec
 from starmart.sources.store import Store
 from starmart.sources.tables import SOURCE_TABLES, Sources
@@ -93,7 +93,7 @@ def dropped_fact_lines(orderdetails: DataFrame, orders: DataFrame, customers: Da
             F.lit(True).alias("has_order"),
         )
     )
-    prod = ids(products, "ProductId", "p_ok")
+    prod = ids(distinct_keys(products, "ProductId"), "ProductId", "p_ok")
     lines = (
         orderdetails.join(hdr, "OrderId", "left")
         .join(prod, F.col("ProductId") == F.col("_p_ok"), "left")

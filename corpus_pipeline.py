@@ -25,7 +25,7 @@ from starmart.llm.survivors import keep_marked
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     langs, weights = language.learn(docs)
     if not langs:
-        return docs
+        return language.with_letters(docs)
     judged = language.predict(docs, langs, weights, names=("_predicted", "_probability"))
     return judged.where(F.col("_predicted") != language.UNKNOWN).select(*docs.columns)
 

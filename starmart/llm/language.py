@@ -122,6 +122,16 @@ def predict(docs: DataFrame, langs: list[str], weights: np.ndarray, text_col: st
     return docs.mapInArrow(score, schema)
 
 
+def with_letters(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Rows of ``docs`` whose text has a letter; to all others no language can be given."""
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, text_col):
+            found = [t is not None and LETTER.search(t) is not None for t in batch.column(text_col).to_pylist()]
+            yield batch.filter(pa.array(found, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """A fifth of all documents, by checksum of the id, kept from training to measure accuracy."""
     return F.crc32(doc_id.cast("string")) % 5 == 0

@@ -39,3 +39,11 @@ def test_run(spark):
     pieces = corpus_pipeline.run(spark, folder)
     per_sequence = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n"))
     assert per_sequence.where("n > 2048").count() == 0 and pieces.count() > 0
+
+
+def test_texts_without_letters_go_when_no_language_is_known(spark, odd_docs):
+    docs = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    # the null text, the empty one, the blank one and the one of digits
+    assert {r["doc_id"] for r in kept.collect()} == {r["doc_id"] for r in docs.collect()} - {0, 1, 2, 6}

@@ -1,11 +1,10 @@
-"""Near copies by SimHash fingerprints and multi-index hashing.
+"""Near copies by SimHash fingerprints and an index of their neighbours.
 
 A fingerprint has 64 bits, each set when more than half of a text's word shingles hash to a set bit
-there. Fingerprints that differ in few bits link their documents. The index keeps one table for each of
-the fingerprint's segments: a fingerprint is entered under every value within a small Hamming ball of the
-segment, the other segments unchanged. Two fingerprints link exactly when they meet under some value of
-a table, and the complete distance of every link taken from it is verified. Within a table value, members
-link to the smallest only, which joins the same documents as all pairs would.
+there. Fingerprints that differ in few bits link their documents. The index is one table, in which a
+fingerprint is entered under every value within half that distance of it. Two fingerprints are near exactly
+when they meet under some value. Members of a value link to the smallest only, which joins the same documents
+as all pairs would; tables keyed by a part of the fingerprint would list all pairs of a dense part.
 
 Equal fingerprints enter the index once, however many documents share them. A text with fewer words
 than a shingle is one shingle; a null text or one without words has fingerprint zero, linked like any other.
@@ -29,7 +28,6 @@ from starmart.llm.text_batches import text_slices
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
-SEGMENTS = 4
 SEED = 42
 PART = 1 << 16
 
@@ -69,11 +67,9 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def _ball(bits: DataFrame, radius: int) -> DataFrame:
     """``value, bits``: every fingerprint under all values that differ from it in ``radius`` bits at most."""
-    width = 64 // SEGMENTS
     found = bits.select(F.col("bits").alias("value"), "bits")
     for _ in range(radius):
-        flips = [F.col("value").bitwiseXOR(F.lit(1 << b if b < 63 else -(1 << 63)))
-                 for segment in range(SEGMENTS) for b in range(segment * width, (segment + 1) * width)]
+        flips = [F.col("value").bitwiseXOR(F.lit(1 << b if b < 63 else -(1 << 63))) for b in range(64)]
         found = found.select(F.explode(F.array("value", *flips)).alias("value"), "bits")
     return found.distinct() if radius > 1 else found
 

@@ -3,7 +3,8 @@
 ``build_star`` is lazy: it returns the five dimensions and the weighted
 day-grain fact rows as DataFrames. ``run_pipeline`` is the load job: it stages
 the eight extracts as typed tables, builds the star from staging, publishes the
-six star tables, and drops staging only after all six writes succeeded.
+six star tables, and drops staging only after all six writes succeeded. A load that
+stops keeps its staging and the tables it has written; the next load of the same extracts goes on from there.
 """
 
 from __future__ import annotations
@@ -101,11 +102,12 @@ def run_pipeline(
 ) -> dict[str, DataFrame]:
     """Stage the Parquet extracts, build, publish the six star tables, then drop staging.
 
-    Staging is a database created for this run; the star tables are published
-    as new versions, so a failure before the end leaves the previous star
-    readable and a rerun replaces the tables with equal content.
+    The star tables are published as new versions, so a failure before the end leaves
+    the previous star readable and its staging in place. A rerun over the same folder then takes the
+    finished steps over; extracts that were replaced since belong in another folder.
     """
-    return _stage_and_publish(spark, Sources(spark, source_dir).staging_tables(), store, as_of, date_grain, derived)
+    typed = Sources(spark, source_dir).staging_tables()
+    return _stage_and_publish(spark, typed, source_dir, store, as_of, date_grain, derived)
 
 
 def run_csv_pipeline(
@@ -127,33 +129,32 @@ def run_csv_pipeline(
         path = f"{landing_dir.rstrip('/')}/{name}"
         staged[name] = (load_csv_continue(spark, path, spec)[0] if continue_on_error
                         else load_csv(spark, path, spec))
-    return _stage_and_publish(spark, staged, store, as_of, date_grain)
+    return _stage_and_publish(spark, staged, f"{landing_dir} {continue_on_error}", store, as_of, date_grain)
 
 
-def _stage_and_publish(spark, typed: dict[str, DataFrame], store, as_of, date_grain,
+def _stage_and_publish(spark, typed: dict[str, DataFrame], origin: str, store, as_of, date_grain,
                        derived=None) -> dict[str, DataFrame]:
-    """Stage, build and publish; ``derived(star)`` may add more tables computed from the star."""
+    """Stage, build and publish; ``derived(star)`` may add more tables computed from the star.
+
+    ``origin`` tells where the rows come from; a stopped load is taken up by the next one with the same arguments.
+    """
     store = store or Store(spark)
-    area = StagingArea(store)
-    try:
-        staged = {
-            name: area.load(df.select(*STAGING_SPECS[name].names), name, STAGING_SPECS[name].ddl())
-            for name, df in typed.items()
-        }
-        star = build_star(staged, as_of, date_grain)
-        tables = dict(star.tables())
-        if derived is not None:
-            # the lines are joined once; the fact and every report read the joined rows
-            star = replace(star, facts=area.hold(star.facts, "weighted_lines"))
-            tables = dict(star.tables()) | derived(star)
-        # Write every version first, then repoint the catalog, so the tables
-        # change together only when all writes succeeded.
-        paths = {name: store.write_version(df, name) for name, df in tables.items()}
-        published = {name: store.point(name, path) for name, path in paths.items()}
-    except BaseException:
-        area.drop()
-        raise
-    area.drop()
+    area = StagingArea(store, f"{origin} {as_of} {date_grain} {derived is not None}")
+    staged = {
+        name: area.load(df.select(*STAGING_SPECS[name].names), name, STAGING_SPECS[name].ddl())
+        for name, df in typed.items()
+    }
+    star = build_star(staged, as_of, date_grain)
+    tables = dict(star.tables())
+    if derived is not None:
+        # the lines are joined once; the fact and every report read the joined rows
+        star = replace(star, facts=area.hold(star.facts, "weighted_lines"))
+        tables = dict(star.tables()) | derived(star)
+    # Write every version first, then repoint the catalog, so the tables
+    # change together only when all writes succeeded.
+    paths = {name: area.written(name, lambda: store.write_version(df, name)) for name, df in tables.items()}
+    published = {name: store.point(name, path) for name, path in paths.items()}
+    area.finish()
     return published
 
 
@@ -167,7 +168,7 @@ def run_csv_star_load(spark: SparkSession, source_dir: str, store: Store | None
         name: load_strict(lines.where(F.col("FileName").rlike(rf"(^|/){name}\.csv$")), None, spec_fields(spec))
         for name, spec in STAGING_SPECS.items()
     }
-    return _stage_and_publish(spark, typed, store, DEFAULT_AS_OF, "order")["fact_orderdetails"]
+    return _stage_and_publish(spark, typed, f"{source_dir} lines", store, DEFAULT_AS_OF, "order")["fact_orderdetails"]
 
 
 def run_star_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ primary key. Foreign keys name the parent table; they match its first column.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,10 @@ class TableSpec:
     def names(self) -> list[str]:
         return [c.name for c in self.columns]
 
+    def without_limits(self) -> TableSpec:
+        """The same table with text of any length."""
+        return replace(self, columns=tuple(replace(c, max_length=None) for c in self.columns))
+
     def ddl(self) -> str:
         return ", ".join(f"`{c.name}` {c.type}" for c in self.columns)
 

@@ -91,17 +91,46 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         "FileName", (F.col("_row") - F.col("_first") + F.col("_before") + 1).alias("LineNo"), "Line")
 
 
+def read_text_records(spark: SparkSession, path: str, max_lines: int = 10_000) -> DataFrame:
+    """(FileName, LineNo, Line) of every CSV record under ``path``; quoted values may span lines.
+
+    A value that spans lines begins and ends on lines with an odd number of quotes. These are numbered through
+    each file, block by block as lines are, and the 1st and 2nd, 3rd and 4th and so on enclose one record. Only lines of
+    such records are brought together; all others pass on as they are. ``LineNo`` is that of the first line.
+
+    A quote that is never closed leaves its line as it is, and so does a record of more than ``max_lines`` lines. Such a
+    line has an odd number of quotes, so the loads below find it malformed.
+    """
+    lines = read_text_lines(spark, path)
+    bare = F.length(F.replace("Line", F.lit('"'), F.lit("")))
+    odd = lines.where((F.length("Line") - bare) % 2 == 1).select("FileName", "LineNo")
+    stretch = F.shiftright("LineNo", 20)
+    counts = odd.groupBy("FileName", stretch.alias("_stretch")).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("FileName").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select("FileName", "_stretch", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("FileName", "_stretch").orderBy("LineNo"))
+    spans = (odd.withColumn("_stretch", stretch).withColumn("_place", place).join(counts, ["FileName", "_stretch"])
+             .groupBy("FileName", F.floor((F.col("_before") + F.col("_place") - 1) / 2).alias("_pair"))
+             .agg(F.min("LineNo").alias("_first"), F.max("LineNo").alias("_last"))
+             .where(F.col("_last").between(F.col("_first") + 1, F.col("_first") + max_lines - 1)))
+    inside = spans.select("FileName", "_first", F.explode(F.sequence("_first", "_last")).alias("LineNo"))
+    placed = lines.join(inside, ["FileName", "LineNo"], "left")
+    whole = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("LineNo", "Line"))), lambda r: r["Line"]), "\n")
+    joined = placed.where("_first IS NOT NULL").groupBy("FileName", F.col("_first").alias("LineNo")).agg(whole.alias("Line"))
+    return placed.where("_first IS NULL").select("FileName", "LineNo", "Line").unionByName(joined)
+
+
 def load_csv_continue(spark: SparkSession, path: str, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """(typed good rows, rejected lines with file, line number, text and reason).
+    """(typed good rows, rejected records with file, line number, text and reason).
 
-    Fields bind by position after one header line per file. A line is
+    Fields bind by position after one header line per file; quoted values may span lines. A record is
     rejected when it is malformed, has the wrong number of fields, holds a
     value that does not parse, or text longer than the declared length.
     """
-    good, rejected = load_continue(read_text_lines(spark, path), None, spec_fields(spec))
+    good, rejected = load_continue(read_text_records(spark, path), None, spec_fields(spec))
     return good.drop("FileName", "LineNo"), rejected
 
 
 def load_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Typed rows of CSV files; raises ``LoadRejected`` without loading anything if a line is bad."""
-    return load_strict(read_text_lines(spark, path), None, spec_fields(spec))
+    """Typed rows of CSV files; raises ``LoadRejected`` without loading anything if a record is bad."""
+    return load_strict(read_text_records(spark, path), None, spec_fields(spec))

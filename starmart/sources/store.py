@@ -3,13 +3,14 @@
 Published tables are external Parquet tables in the session catalog. Each
 write goes to a new versioned folder and the catalog entry is then pointed at
 it, so a failed write leaves the previous version readable and a reader never
-sees a half-written table. Staging lives in a database created for one run;
-dropping it removes only what that run wrote.
+sees a half-written table. Staging lives in a database of its own until the load is done.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import itertools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,37 +89,79 @@ class Store:
 
 
 class StagingArea:
-    """A staging database that lives for one run.
+    """The staging database of one load, with a journal of the steps that are done.
 
-    Tables are managed by the catalog inside a database created for the run,
-    at a folder that did not exist before; ``drop()`` removes the database and
-    with it only the data this run staged.
+    ``load`` names the work: a load that stopped is taken up by the next one of the same name, which finds
+    the tables already staged and the versions already written. Loads of one name must not run at the same time.
+
+    ``finish()`` drops the tables that this run staged. Tables of an earlier, stopped run stay, as a run removes
+    nothing that it didn't make; their journal is marked finished, so no later load uses them.
     """
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, load: str):
         self.spark = store.spark
-        tag = _now_tag()
-        self.database = f"{store.database}_staging_{tag}".lower()
-        self.location = f"{store.root}/_staging/{tag}"
-        self.spark.sql(f"CREATE DATABASE `{self.database}` LOCATION '{self.location}'")
-        self.tables: list[str] = []
+        self.made: list[str] = []
+        stem = f"{store.database}_staging_{hashlib.sha256(load.encode()).hexdigest()[:12]}".lower()
+        for n in itertools.count():
+            self.database = f"{stem}_{n}"
+            self.journal = f"`{self.database}`.`journal`"
+            if not self.spark.catalog.databaseExists(self.database):
+                self.steps: dict[str, str] = {}
+                self.spark.sql(f"CREATE DATABASE `{self.database}` LOCATION '{store.root}/_staging/{_now_tag()}'")
+                self.own = True
+                break
+            self.steps = self._read_journal()
+            if "finished" not in self.steps:
+                self.own = False
+                break
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.journal} (step string) USING parquet")
+
+    def _read_journal(self) -> dict[str, str]:
+        if not self.spark.catalog.tableExists(f"{self.database}.journal"):
+            return {}
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.journal}").collect()
+        return {r["key"].removeprefix("step."): r["value"] for r in rows if r["key"].startswith("step.")}
+
+    def note(self, step: str, value: str) -> None:
+        """Enter a finished step in the journal."""
+        self.spark.sql(f"ALTER TABLE {self.journal} SET TBLPROPERTIES ('step.{step}' = '{value}')")
+        self.steps[step] = value
+
+    def _table(self, name: str, make) -> DataFrame:
+        """The table staged under ``name``; ``make(full_name)`` fills it unless the journal has it."""
+        step = f"staged_{name}"
+        if step not in self.steps:
+            # a new name each time, so that a half-written table of a stopped run is never read
+            full = f"`{self.database}`.`{name}_{uuid.uuid4().hex[:8]}`"
+            self.made.append(full)
+            make(full)
+            self.note(step, full)
+        return self.spark.table(self.steps[step])
 
     def load(self, df: DataFrame, table: str, ddl: str) -> DataFrame:
         """Create a typed staging table and append ``df`` to it."""
-        full = f"`{self.database}`.`{table}_staging`"
-        self.spark.sql(f"CREATE TABLE {full} ({ddl}) USING parquet")
-        df.write.mode("append").insertInto(full)
-        self.tables.append(full)
-        return self.spark.table(full)
+        def make(full: str) -> None:
+            self.spark.sql(f"CREATE TABLE {full} ({ddl}) USING parquet")
+            df.write.mode("append").insertInto(full)
+
+        return self._table(table, make)
 
     def hold(self, df: DataFrame, table: str) -> DataFrame:
-        """Write intermediate rows of this run; they are dropped with the staging tables."""
-        full = f"`{self.database}`.`{table}`"
-        df.write.format("parquet").saveAsTable(full)
-        self.tables.append(full)
-        return self.spark.table(full)
-
-    def drop(self) -> None:
-        for full in self.tables:
+        """Write intermediate rows of the load; they are dropped with the staging tables."""
+        return self._table(table, lambda full: df.write.format("parquet").saveAsTable(full))
+
+    def written(self, table: str, write) -> str:
+        """The folder of the new version of a published table; ``write()`` makes it unless the journal has it."""
+        step = f"written_{table}"
+        if step not in self.steps:
+            self.note(step, write())
+        return self.steps[step]
+
+    def finish(self) -> None:
+        """Drop what this run staged; the load is done."""
+        self.note("finished", _now_tag())
+        for full in self.made:
             self.spark.sql(f"DROP TABLE IF EXISTS {full}")
-        self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
+        if self.own:
+            self.spark.sql(f"DROP TABLE {self.journal}")
+            self.spark.sql(f"DROP DATABASE `{self.database}`")

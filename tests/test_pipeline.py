@@ -2,8 +2,10 @@
 
 from collections import Counter
 
+import pytest
+
 from starmart.plans import dashboard, star
-from starmart.sources.store import Store
+from starmart.sources.store import StagingArea, Store
 
 
 def _content(df):
@@ -32,6 +34,36 @@ def test_pipeline_failure_keeps_previous_tables(spark, sf0001, tmp_path):
     assert not [d for d in databases if d.startswith("pipeline_failure_staging_")]
 
 
+def test_stopped_load_keeps_staging_and_goes_on(spark, sf0001, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path / "store"), database="pipeline_stop")
+    before = _content(star.run_pipeline(spark, sf0001, store)["fact_orderdetails"])
+    write, staged, done = Store.write_version, StagingArea.load, []
+
+    def stops(self, df, table):
+        if table == "fact_orderdetails":
+            raise OSError("made-up failure of the fact's write")
+        done.append(table)
+        return write(self, df, table)
+
+    monkeypatch.setattr(Store, "write_version", stops)
+    with pytest.raises(OSError):
+        star.run_pipeline(spark, sf0001, store)
+    assert _content(store.table("fact_orderdetails")) == before
+    kept = [r[0] for r in spark.sql("SHOW DATABASES").collect() if r[0].startswith("pipeline_stop_staging_")]
+    assert len(kept) == 1 and spark.sql(f"SHOW TABLES IN {kept[0]}").count() == 9
+
+    # the rerun writes the fact only, from the tables staged before
+    monkeypatch.setattr(Store, "write_version", lambda self, df, table: done.append(f"again {table}") or write(self, df, table))
+    made = []
+    monkeypatch.setattr(StagingArea, "load", lambda self, *a: (staged(self, *a), made.extend(self.made))[0])
+    again = star.run_pipeline(spark, sf0001, store)
+    assert done[5:] == ["again fact_orderdetails"] and made == []
+    assert _content(again["fact_orderdetails"]) == before
+    # a later load starts afresh
+    star.run_pipeline(spark, sf0001, store)
+    assert len(made) > 0
+
+
 def test_dashboard_refresh_counts_match_reports(spark, sf0001, tmp_path):
     store = Store(spark, str(tmp_path / "store"), database="refresh")
     counts = {r.table_name: r.row_count for r in dashboard.run_dashboard_refresh(spark, sf0001, store).collect()}

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import line_total
 from starmart.operators.dimensions import expand_keys, order_days
+from starmart.operators.hot_keys import MIN_ROWS, frequent_keys, join_split
 
 LINE_FACT_COLUMNS = [
     "orderdetails_id", "order_id", "customer_id", "employee_id", "product_id",
@@ -59,12 +60,16 @@ def matched_orders(
     )
 
 
-def matched_lines(orderdetails: DataFrame, orders_matched: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Lines joined to their matched orders and priced from the product dimension."""
+def matched_lines(orderdetails: DataFrame, orders_matched: DataFrame, dim_products: DataFrame,
+                  min_rows: int = MIN_ROWS) -> DataFrame:
+    """Lines joined to their matched orders and priced from the product dimension.
+
+    A product that very many lines share is joined by several tasks.
+    """
     prd = dim_products.select(F.col("productsId").alias("ProductId"), F.col("price"))
+    ordered = orderdetails.join(orders_matched, "OrderId")
     return (
-        orderdetails.join(orders_matched, "OrderId")
-        .join(prd, "ProductId")
+        join_split(ordered, prd, "ProductId", "OrderDetailId", frequent_keys(orderdetails, "ProductId", min_rows))
         .select(
             F.col("OrderDetailId").alias("orderdetails_id"),
             F.col("OrderId").alias("order_id"),

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import line_total
 from starmart.operators.current import LINE_COLUMNS, current_lines, latest_by_key, unique_orders
+from starmart.operators.dimensions import DIM_PRODUCTS_COLUMNS, product_columns
 from starmart.operators.history import (
-    band_transitions, customer_history, employee_history, product_history, versions_as_of,
+    HISTORY_START, band_transitions, customer_history, employee_history, product_history, split_batch, versions_as_of,
 )
 from starmart.operators.keys import distinct_keys
-from starmart.sources.store import Store
+from starmart.operators.stored_history import StoredHistory
+from starmart.sources.store import Store, scratch_dir
 from starmart.sources.tables import Sources
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -64,6 +66,22 @@ def price_lines_as_of(order_lines: DataFrame, order_headers: DataFrame, versions
     )
 
 
+def run_product_history_batches(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Product versions kept in a stored history, to which each monthly batch not yet applied is added in turn.
+
+    Conflicting rows of a batch are left out, as in ``run_scd_type2_products``.
+    """
+    s = Sources(spark, source_dir)
+    history = StoredHistory(spark, root or scratch_dir(spark, "product_history"), "productsId", ["price", "price_category"],
+                            ["product_name", "category_name", "supplier_name"])
+    columns = lambda df: product_columns(df, s.categories, s.suppliers)
+    history.apply(HISTORY_START, columns(s.products))
+    for row in s.product_updates.select("BatchDate").distinct().orderBy("BatchDate").collect():
+        accepted, _ = split_batch(s.product_updates.where(F.col("BatchDate") == row["BatchDate"]), "ProductId")
+        history.apply(row["BatchDate"], columns(accepted))
+    return history.versions().select(*DIM_PRODUCTS_COLUMNS)
+
+
 def run_price_as_of_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     versions, _ = product_versions(spark, source_dir)

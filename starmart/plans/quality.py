@@ -75,7 +75,7 @@ def dropped_fact_lines(orderdetails: DataFrame, orders: DataFrame, customers: Da
         return df.select(F.col(col).alias(f"_{flag}"), F.lit(True).alias(flag))
 
     hdr = (
-        orders.join(ids(customers.dropDuplicates(["CustomerId"]), "CustomerId", "c_ok"), F.col("CustomerId") == F.col("_c_ok"), "left")
+        orders.join(ids(distinct_keys(customers, "CustomerId"), "CustomerId", "c_ok"), F.col("CustomerId") == F.col("_c_ok"), "left")
         .join(ids(employees, "EmployeeId", "e_ok"), F.col("EmployeeId") == F.col("_e_ok"), "left")
         .join(ids(shippers, "ShipperId", "s_ok"), F.col("ShipperId") == F.col("_s_ok"), "left")
         .select(

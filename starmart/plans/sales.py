@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.labels import UNKNOWN_CATEGORY, age_band, iso_day, weekday_label
 from starmart.operators.current import current_lines, priced_lines, unique_orders
+from starmart.operators.hot_keys import written
 from starmart.operators.keys import rank_within
 from starmart.sources.tables import Sources
 
@@ -70,7 +71,7 @@ def customer_country(customers: DataFrame) -> DataFrame:
 
 def revenue_by_country(lines: DataFrame, customers: DataFrame) -> DataFrame:
     return (
-        lines.join(customer_country(customers), "CustomerId", "left")
+        lines.join(written(customer_country(customers), "countries"), "CustomerId", "left")
         .groupBy("country")
         .agg(_revenue(), _orders(), F.count_distinct("CustomerId").cast("bigint").alias("customers"))
     )
@@ -179,7 +180,7 @@ def customer_place(customers: DataFrame) -> DataFrame:
 
 def revenue_rollup_country_city(lines: DataFrame, customers: DataFrame) -> DataFrame:
     rolled = (
-        lines.join(customer_place(customers), "CustomerId", "left")
+        lines.join(written(customer_place(customers), "places"), "CustomerId", "left")
         .rollup("country", "city")
         .agg(_revenue(), _lines(), F.grouping_id().alias("_gid"))
     )

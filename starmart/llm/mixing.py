@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from starmart.llm.scratch import stored, table
 
 BLOCK_DOCUMENTS = 512
+PLACE_BITS = 20
 MAX_REPEATS = 2.0
 SEED = 17
 ADDED = ("mix_tokens", "mix_pass", "mix_place")
@@ -75,7 +76,7 @@ def mix_sources(docs: DataFrame, target_entropy: float | None = None, max_repeat
     replace columns of the same names.
 
     ``mix_pass`` numbers the uses of a document from 1; reading by ``mix_pass, mix_place`` interleaves the
-    blocks of all sources. ``max_repeats`` limits how much oftener the smallest source is read than the largest.
+    blocks of all sources and keeps the order within each block. ``max_repeats`` limits how much oftener the smallest source is read than the largest.
     """
     tokens = word_count(F.col(text_col)) if tokens is None else tokens
     # numbered names, so that columns of the caller's never clash with the ones added here
@@ -103,11 +104,13 @@ def mix_sources(docs: DataFrame, target_entropy: float | None = None, max_repeat
     # ids may repeat or be null, so the text has a say in the block
     rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), key, text)).withColumn("block", F.pmod("draw", "blocks"))
     block = Window.partitionBy("mix_source", "block")
-    order = block.orderBy(F.xxhash64(F.lit(seed + 1), "draw"), key, "mix_tokens").rowsBetween(Window.unboundedPreceding, 0)
-    middle = F.sum("mix_tokens").over(order) - F.col("mix_tokens") / 2
+    order = block.orderBy(F.xxhash64(F.lit(seed + 1), "draw"), key, "mix_tokens")
+    middle = F.sum("mix_tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("mix_tokens") / 2
     extra = (middle < F.col("part") * F.sum("mix_tokens").over(block)).cast("int")
-    place = F.xxhash64(F.lit(seed), "mix_pass", "mix_source", "block")
-    return result(rows.withColumn("uses", F.col("full") + extra).where("uses > 0")
+    # the block's place in the upper bits, that of the document within it in the lower
+    place = F.xxhash64(F.lit(seed), "mix_pass", "mix_source", "block").bitwiseAND(F.lit(-1 << PLACE_BITS)).bitwiseOR(
+        F.pmod(F.col("number"), F.lit(1 << PLACE_BITS)).cast("long"))
+    return result(rows.withColumns({"uses": F.col("full") + extra, "number": F.row_number().over(order)}).where("uses > 0")
                   .withColumn("mix_pass", F.explode(F.sequence(F.lit(1), "uses")))
                   .withColumn("mix_place", place))
 

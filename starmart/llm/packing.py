@@ -7,7 +7,9 @@ curve, cutting a document where a sequence is full. Only the last sequence of a
 
 Equal documents have equal places on the curve; a hash of the id breaks ties, so that many copies still
 spread over several tasks. Null texts count as empty and consist of the end token alone. Repeated rows
-are packed as often as they occur. Text that spells the vocabulary's special token becomes that token.
+are packed as often as they occur. Where they follow one another, as the uses of a document in a mixed corpus do,
+the first uses of all documents are packed along the curve, then the second ones and so on, so that no text is
+read twice in a row. Text that spells the vocabulary's special token becomes that token.
 """
 
 from __future__ import annotations
@@ -96,21 +98,30 @@ def curve_places(documents: list[np.ndarray], directions: np.ndarray) -> np.ndar
 
 
 def tokenised(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``ids`` (16-bit, without the end token) and ``place`` on the curve."""
+    """``doc_id``, ``ids`` (16-bit, without the end token), ``place`` on the curve and ``use``.
+
+    ``use`` counts the equal rows right before a row.
+    """
     with open(vocabulary, "rb") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(ranks.value)
         directions = np.random.default_rng(7).standard_normal((1 << 16, DIMENSIONS)).astype(np.float32)
+        last, use = None, 0
         for batch in text_slices(batches):
             ids = [encoder.encode(t or "") for t in batch.column("text").to_pylist()]
             places = curve_places([np.frombuffer(i, np.uint16) for i in ids], directions)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(places)],
-                                             names=["doc_id", "ids", "place"])
+            uses = []
+            for row in zip(batch.column("doc_id").to_pylist(), ids):
+                last, use = row, use + 1 if row == last else 0
+                uses.append(use)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(places), pa.array(uses, pa.int64())],
+                names=["doc_id", "ids", "place", "use"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(encode, "doc_id long, ids binary, place long")
+    return rows.mapInArrow(encode, "doc_id long, ids binary, place long, use long")
 
 
 def pack(docs: DataFrame, vocabulary: str, length: int = LENGTH, end_id: int = END_ID,
@@ -138,7 +149,7 @@ def pack(docs: DataFrame, vocabulary: str, length: int = LENGTH, end_id: int = E
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*pieces), kinds)], names=names)
 
     ids = stored(tokenised(docs, vocabulary, id_col, text_col), "packing")
-    along = ["place", F.xxhash64("doc_id"), "doc_id"]
+    along = ["use", "place", F.xxhash64("doc_id"), "doc_id"]
     return ids.repartitionByRange(*along).sortWithinPartitions(*along).mapInArrow(fill, PIECES)
 
 

@@ -41,6 +41,11 @@ def test_budget_is_met_and_repeatable(spark):
     assert key(first) == key(mix_sources(docs.repartition(7), budget=budget))
 
 
+def test_every_use_has_a_place_of_its_own(spark):
+    found = mix_sources(made(spark, {"a": 3000, "b": 700, None: 90}))
+    assert found.groupBy("mix_pass", "mix_place").count().where("count > 1").isEmpty()
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = mix_sources(odd_docs)
     assert {r["doc_id"] for r in found.collect()} == {r["doc_id"] for r in odd_docs.collect()}

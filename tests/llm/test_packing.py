@@ -47,3 +47,12 @@ def test_every_token_is_packed_once(spark, odd_docs, no_docs):
         ends = np.cumsum([n for _, n in sorted(parts)])
         assert [o for o, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 64
     assert pack(no_docs, tokenizer_file(VOCABULARY)).collect() == []
+
+
+def test_uses_of_a_document_lie_apart(spark):
+    # made-up texts, each used three times in a row
+    rows = [(i, " ".join(f"w{i * 7 % 50 + j % 9}" for j in range(20 + i % 11))) for i in range(300) for _ in range(3)]
+    pieces = pack(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), tokenizer_file(VOCABULARY), 256)
+    starts = pieces.where("start = 0").groupBy("sequence_id", "doc_id").count()
+    assert starts.where("count > 1").isEmpty()
+    assert starts.count() == 900

@@ -151,74 +151,6 @@ SELECT CustomerId AS customerId, CustomerName AS customer_name, ContactName AS c
        City AS city, Country AS country, PostalCode AS postal_code
 FROM (SELECT * FROM cur UNION ALL SELECT * FROM new)"""
 
-SCD_TYPE1_EMPLOYEES_SQL = "WITH" + _BATCH.format(updates="employee_updates", key="EmployeeId") + """,
-latest AS (SELECT * EXCLUDE (BatchDate) FROM acc
-           QUALIFY row_number() OVER (PARTITION BY EmployeeId ORDER BY BatchDate DESC) = 1),
-st AS (SELECT * FROM latest UNION ALL
-       SELECT * FROM employees WHERE EmployeeId NOT IN (SELECT EmployeeId FROM latest))
-SELECT EmployeeId AS employeesId, FirstName AS first_name, LastName AS last_name, BirthDate AS birth_date,
-       CASE WHEN 2025 - year(BirthDate) < 20 THEN 'Pod 20 rokov'
-            WHEN 2025 - year(BirthDate) BETWEEN 20 AND 29 THEN '20-29 rokov'
-            WHEN 2025 - year(BirthDate) BETWEEN 30 AND 39 THEN '30-39 rokov'
-            WHEN 2025 - year(BirthDate) BETWEEN 40 AND 49 THEN '40-49 rokov'
-            WHEN 2025 - year(BirthDate) >= 50 THEN '50 a viac rokov' ELSE 'Neznáme' END AS age_group
-FROM st"""
-
-_MAPPED = """
-mapped AS (
-  SELECT p.ProductId AS productsId, p.ProductName AS product_name,
-         COALESCE(c.CategoryName, 'Neznáma kategória') AS category_name,
-         COALESCE(s.SupplierName, 'Neznámy dodávateľ') AS supplier_name,
-         CAST(p.Price AS DECIMAL(10,0)) AS price,
-         CASE WHEN CAST(p.Price AS DECIMAL(10,0)) < 20 THEN 'Nízka'
-              WHEN CAST(p.Price AS DECIMAL(10,0)) <= 50 THEN 'Stredná'
-              WHEN CAST(p.Price AS DECIMAL(10,0)) > 50 THEN 'Vysoká' ELSE 'Neznáme' END AS price_category,
-         p.d
-  FROM (SELECT ProductId, ProductName, SupplierId, CategoryId, Price, DATE '2023-12-01' AS d FROM products
-        UNION ALL
-        SELECT ProductId, ProductName, SupplierId, CategoryId, Price, BatchDate FROM acc) p
-  LEFT JOIN categories c ON p.CategoryId = c.CategoryId
-  LEFT JOIN suppliers s ON p.SupplierId = s.SupplierId),
-flagged AS (
-  SELECT *, CASE WHEN row_number() OVER w = 1 THEN 1
-                 WHEN lag(price) OVER w IS NOT DISTINCT FROM price
-                      AND lag(price_category) OVER w IS NOT DISTINCT FROM price_category THEN 0
-                 ELSE 1 END AS opens
-  FROM mapped WINDOW w AS (PARTITION BY productsId ORDER BY d)),
-runs AS (SELECT *, SUM(opens) OVER (PARTITION BY productsId ORDER BY d ROWS UNBOUNDED PRECEDING) AS v FROM flagged),
-versions AS (
-  SELECT productsId, latest.product_name, latest.category_name, latest.supplier_name, price, price_category,
-         valid_from
-  FROM (SELECT productsId, arg_max(struct_pack(product_name, category_name, supplier_name), d) AS latest,
-               any_value(price) AS price, any_value(price_category) AS price_category, min(d) AS valid_from
-        FROM runs GROUP BY productsId, v)),
-history AS (
-  SELECT *, lead(valid_from) OVER (PARTITION BY productsId ORDER BY valid_from) AS valid_to FROM versions)"""
-
-_PRODUCT_HISTORY = "WITH" + _BATCH.format(updates="product_updates", key="ProductId") + "," + _MAPPED
-
-SCD_TYPE2_PRODUCTS_SQL = _PRODUCT_HISTORY + """
-SELECT productsId, product_name, category_name, supplier_name, price, price_category, valid_from, valid_to
-FROM history"""
-
-PRICE_AS_OF_LINES_SQL = _PRODUCT_HISTORY + """,
-hdr AS (SELECT OrderId, CAST(OrderDate AS DATE) AS order_date FROM order_headers WHERE OrderDate IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY OrderId ORDER BY ExtractedAt) = 1),
-h2 AS (SELECT *, valid_from = min(valid_from) OVER (PARTITION BY productsId) AS is_first FROM history)
-SELECT l.OrderDetailId, l.OrderId, l.ProductId, h.order_date, l.Quantity AS quantity, v.price,
-       CAST(l.Quantity * v.price AS DECIMAL(21,0)) AS total_price
-FROM order_lines l JOIN hdr h ON l.OrderId = h.OrderId
-JOIN h2 v ON v.productsId = l.ProductId AND (v.is_first OR h.order_date >= v.valid_from)
-          AND (v.valid_to IS NULL OR h.order_date < v.valid_to)"""
-
-PRICE_BAND_MIGRATION_SQL = _PRODUCT_HISTORY + """,
-pairs AS (SELECT valid_to, price_category AS from_band,
-                 lead(valid_from) OVER (PARTITION BY productsId ORDER BY valid_from) AS next_from,
-                 lead(price_category) OVER (PARTITION BY productsId ORDER BY valid_from) AS to_band
-          FROM history)
-SELECT next_from AS change_date, from_band, to_band, COUNT(*) AS transitions
-FROM pairs WHERE next_from IS NOT NULL AND valid_to = next_from GROUP BY 1, 2, 3"""
-
 ORDER_LINES_LATEST_SQL = """
 SELECT OrderDetailId, OrderId, ProductId, Quantity, ExtractedAt FROM order_lines
 QUALIFY row_number() OVER (PARTITION BY OrderDetailId ORDER BY ExtractedAt DESC) = 1"""

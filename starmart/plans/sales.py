@@ -431,16 +431,6 @@ lines AS (
   WHERE c.Quantity IS NOT NULL AND h.OrderDate IS NOT NULL)
 """
 
-_AGE = """CASE WHEN 2025 - year(e.BirthDate) < 20 THEN 'Pod 20 rokov'
-              WHEN 2025 - year(e.BirthDate) BETWEEN 20 AND 29 THEN '20-29 rokov'
-              WHEN 2025 - year(e.BirthDate) BETWEEN 30 AND 39 THEN '30-39 rokov'
-              WHEN 2025 - year(e.BirthDate) BETWEEN 40 AND 49 THEN '40-49 rokov'
-              WHEN 2025 - year(e.BirthDate) >= 50 THEN '50 a viac rokov' ELSE 'Neznáme' END"""
-
-SALES_BY_EMPLOYEE_AGE_GROUP_SQL = PRICED_LINES_CTE + f"""
-SELECT {_AGE} AS age_group, CAST(SUM(revenue) AS DECIMAL(31,2)) AS revenue, COUNT(*) AS lines
-FROM lines l LEFT JOIN employees e ON l.EmployeeId = e.EmployeeId GROUP BY 1"""
-
 SALES_BY_CATEGORY_MONTH_SQL = PRICED_LINES_CTE + """
 SELECT rok, mesiac, CASE WHEN c.CategoryId IS NULL THEN 'Neznáma kategória' ELSE c.CategoryName END AS category_name,
        CAST(SUM(revenue) AS DECIMAL(31,2)) AS revenue, CAST(SUM(Quantity) AS BIGINT) AS quantity

@@ -5,10 +5,7 @@ from oracle import assert_same_rows, duck
 
 from starmart.plans import history as H
 
-NAMES = [
-    "scd_type0_customers", "scd_type1_employees", "scd_type2_products", "price_as_of_lines",
-    "price_band_migration", "order_lines_latest", "order_lines_quarantine",
-]
+NAMES = ["scd_type0_customers", "order_lines_latest", "order_lines_quarantine"]
 
 
 @pytest.mark.parametrize("name", NAMES)

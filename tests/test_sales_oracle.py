@@ -6,7 +6,7 @@ from oracle import assert_same_rows, duck
 from starmart.plans import sales as S
 
 NAMES = [
-    "sales_by_employee_age_group", "sales_by_category_month", "revenue_by_country", "supplier_revenue",
+    "sales_by_category_month", "revenue_by_country", "supplier_revenue",
     "top_customers", "weekday_sales", "monthly_revenue_yoy", "cumulative_monthly_revenue",
     "product_share_in_category", "customer_rfm", "revenue_rollup_country_city", "monthly_sales_pivot",
     "employee_sales_rank", "shipper_monthly_volume", "average_order_value_by_month",

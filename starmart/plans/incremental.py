@@ -7,7 +7,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.hot_keys import frequent_keys, join_split
 from starmart.operators.keys import union_all
+from starmart.operators.order_sets import id_sets, set_sizes
 from starmart.plans import dashboard
 from starmart.plans.landing import (
     DETAILS_SCHEMA, LANDED_FACT_COLUMNS, ORDERS_SCHEMA, REJECTS_SCHEMA, LandedFactLoader, extend_calendar,
@@ -22,6 +24,8 @@ CALENDAR_SCHEMA = ("datedId bigint, order_date date, den int, mesiac int, rok in
 TOTALS_SCHEMA = ("product_id bigint, order_date date, shipper_id bigint, quantity bigint, "
                  "total_price decimal(38,0), lines bigint")
 TOTALS_KEYS = ("product_id", "order_date", "shipper_id")
+SHIPPER_ORDERS_SCHEMA = "shipper_id bigint, block bigint, ids binary"
+BAND_ORDERS_SCHEMA = "price_category string, block bigint, ids binary"
 
 
 def _summed(lines: Column) -> list[Column]:
@@ -44,6 +48,9 @@ class DailyStar(LandedFactLoader):
     unit also stores its new calendar dates, numbered after the existing ones, and its totals for the
     reports. The reports add up the totals of all units, so their cost grows with the number of products and
     dates, not with the lines loaded before. Product and shipper names are those of the current extracts.
+
+    For distinct orders every unit stores its order ids per shipper and per price band as bitmaps. An order whose
+    lines came in several units still counts once. The band is the one a product had when the unit was loaded.
     """
 
     def __init__(self, spark: SparkSession, root: str, sources: Sources, landing_lines: DataFrame | None = None):
@@ -57,6 +64,11 @@ class DailyStar(LandedFactLoader):
         dates = orders.where(F.col("OrderDate").isNotNull()).select(F.to_date("OrderDate").alias("order_date"))
         self._write(unit, "calendar", extend_calendar(self.calendar(), dates))
         self._write(unit, "totals", report_totals(fact))
+        bands = self.d_prod.select(F.col("productsId").alias("product_id"), "price_category")
+        banded = join_split(fact.select("product_id", "order_id"), bands, "product_id", "order_id",
+                            frequent_keys(fact, "product_id"))
+        self._write(unit, "shipper_orders", id_sets(fact, "order_id", "shipper_id"))
+        self._write(unit, "band_orders", id_sets(banded, "order_id", "price_category"))
 
     def load_extracts(self) -> None:
         """Store the star of the extracts unless that is done already."""
@@ -88,6 +100,14 @@ class DailyStar(LandedFactLoader):
             "orders_by_shipper": dashboard.orders_by_shipper(shippers, self.d_ship, weight="lines"),
         }
 
+    def distinct_orders(self) -> dict[str, DataFrame]:
+        """Distinct orders per shipper name and per price band over everything loaded, from the stored sets."""
+        names = self.d_ship.select(F.col("shippersId").alias("shipper_id"), "shipper_name")
+        shipped = self._committed("shipper_orders", SHIPPER_ORDERS_SCHEMA).join(names, "shipper_id")
+        banded = self._committed("band_orders", BAND_ORDERS_SCHEMA)
+        return {"distinct_orders_by_shipper": set_sizes(shipped, "shipper_name"),
+                "distinct_orders_by_price_category": set_sizes(banded, "price_category")}
+
     def refresh(self, store: Store, max_days: int | None = None) -> dict[str, DataFrame]:
         """Load what has landed (at most ``max_days`` days of it) and replace the five report tables."""
         self.load_extracts()
@@ -117,3 +137,12 @@ def run_dashboard_incremental_refresh(spark: SparkSession, source_dir: str, root
     """Bring the star and the dashboard up to date; a run with the same ``root`` loads new files only."""
     star = DailyStar(spark, root or scratch_dir(spark, "daily_star"), Sources(spark, source_dir))
     return report_rows(star.refresh(store or Store(spark)))
+
+
+def run_distinct_orders_incremental(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Distinct orders per shipper and price band once all landed files are loaded, as ``report, label, orders``."""
+    star = DailyStar(spark, root or scratch_dir(spark, "daily_star"), Sources(spark, source_dir))
+    star.load_extracts()
+    star.run()
+    return union_all([df.select(F.lit(name).alias("report"), F.col(df.columns[0]).alias("label"), F.col("size").alias("orders"))
+                      for name, df in star.distinct_orders().items()])

@@ -51,6 +51,19 @@ def test_reports_equal_a_plain_rebuild(spark, tmp_path, which):
     assert rows(got) == plain_reports(spark, data_dir(which))
 
 
+def check_distinct_orders(star):
+    """The stored sets of orders count what plain sets over the whole fact count."""
+    bands = {r.productsId: r.price_category for r in star.d_prod.collect()}
+    names = {r.shippersId: r.shipper_name for r in star.d_ship.collect()}
+    by_name, by_band = defaultdict(set), defaultdict(set)
+    for f in star.fact().collect():
+        by_name[names[f.shipper_id]].add(f.order_id)
+        by_band[bands[f.product_id]].add(f.order_id)
+    got = {name: dict(map(tuple, df.collect())) for name, df in star.distinct_orders().items()}
+    assert got == {"distinct_orders_by_shipper": {k: len(v) for k, v in by_name.items()},
+                   "distinct_orders_by_price_category": {k: len(v) for k, v in by_band.items()}}
+
+
 def test_runs_spread_over_days_give_the_same_star(spark, tmp_path):
     sources = Sources(spark, data_dir("sf0.001"))
     store = Store(spark, str(tmp_path / "store"), "inc_days")
@@ -65,6 +78,7 @@ def test_runs_spread_over_days_give_the_same_star(spark, tmp_path):
         assert rows(report_rows(again.refresh(store))) == want
         assert rows(again.fact()) == rows(once.fact())
         assert rows(again.rejected()) == rows(once.rejected())
+    check_distinct_orders(again)
     assert not keys - rows(again.calendar())
     calendar = again.calendar()
     assert calendar.select("order_date").distinct().count() == calendar.count() == calendar.agg(F.max("datedId")).first()[0]

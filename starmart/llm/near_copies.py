@@ -1,10 +1,14 @@
-"""Near copies by SimHash fingerprints and an index of their neighbours.
+"""Near copies by SimHash fingerprints and multi-index hashing.
 
 A fingerprint has 64 bits, each set when more than half of a text's word shingles hash to a set bit
-there. Fingerprints that differ in few bits link their documents. The index is one table, in which a
-fingerprint is entered under every value within half that distance of it. Two fingerprints are near exactly
-when they meet under some value. Members of a value link to the smallest only, which joins the same documents
-as all pairs would; tables keyed by a part of the fingerprint would list all pairs of a dense part.
+there. Fingerprints that differ in few bits link their documents. The fingerprint is cut into segments, few enough that
+two near fingerprints always have one in which they differ in one bit at most. Each segment has a table of the
+fingerprints by their bits there. A search looks up all values within one bit of its own segments and
+compares the whole fingerprints it finds.
+
+Where many fingerprints share a segment's value, its table is cut further by the bits outside the segment: near
+fingerprints agree in one of ``max_bits + 1`` parts of these, so no pair is lost. This goes on until no value is
+crowded or the bits left can't tell more than a few thousand fingerprints apart.
 
 Equal fingerprints enter the index once, however many documents share them. A text with fewer words
 than a shingle is one shingle; a null text or one without words has fingerprint zero, linked like any other.
@@ -14,11 +18,12 @@ Repeated rows share a component. A null id is larger than any other.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.components import components
@@ -30,6 +35,9 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
 PART = 1 << 16
+ALL = (1 << 64) - 1
+CROWD = 1024
+LEAST_BITS = 12
 
 
 def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
@@ -65,27 +73,66 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return rows.mapInArrow(each, "doc_id long, text_key long, bits long")
 
 
-def _ball(bits: DataFrame, radius: int) -> DataFrame:
-    """``value, bits``: every fingerprint under all values that differ from it in ``radius`` bits at most."""
-    found = bits.select(F.col("bits").alias("value"), "bits")
-    for _ in range(radius):
-        flips = [F.col("value").bitwiseXOR(F.lit(1 << b if b < 63 else -(1 << 63))) for b in range(64)]
-        found = found.select(F.explode(F.array("value", *flips)).alias("value"), "bits")
-    return found.distinct() if radius > 1 else found
+def _signed(bits: int) -> int:
+    return bits - (1 << 64) if bits >> 63 else bits
+
 
+def _cut(mask: int, parts: int) -> list[int]:
+    """The set bits of ``mask`` in ``parts`` runs of about equal length."""
+    bits = [1 << b for b in range(64) if mask >> b & 1]
+    return [sum(bits[len(bits) * i // parts:len(bits) * (i + 1) // parts]) for i in range(parts)]
 
-def fingerprint_links(bits: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links ``a, b`` that join exactly the fingerprints within ``max_bits`` of one another.
 
-    ``bits`` has distinct values. ``max_bits`` is even: meeting within half of it from both sides is
-    then the same as being within the whole.
+def _entries(bits: DataFrame, segments: list[int], ball: bool) -> DataFrame:
+    """``mask, value, bits``: each fingerprint under its bits in every segment.
+
+    With ``ball`` also under the values with one set bit cleared. Of two values that differ in one bit, one is the other with
+    that bit cleared, so searching these finds every pair from one of its sides.
+    """
+    keys = []
+    for segment in segments:
+        value = F.col("bits").bitwiseAND(F.lit(_signed(segment)))
+        key = lambda v: F.struct(F.lit(_signed(segment)).alias("mask"), v.alias("value"))
+        keys.append(key(value))
+        if ball:
+            set_bits = [F.lit(_signed(1 << b)) for b in range(64) if segment >> b & 1]
+            keys += [F.when(value.bitwiseAND(bit) != 0, key(value.bitwiseXOR(bit))) for bit in set_bits]
+    return bits.select("bits", F.explode(F.array(*keys)).alias("key")).where("key IS NOT NULL").select("key.*", "bits")
+
+
+def _cut_further(entries: DataFrame, finer: dict[int, list[int]]) -> DataFrame:
+    """Each entry once for every part of the bits outside its mask, with that part added to mask and value."""
+    parts = F.create_map(*[x for mask, added in finer.items()
+                           for x in (F.lit(_signed(mask)), F.array(*[F.lit(_signed(p)) for p in added]))])
+    return entries.withColumn("part", F.explode(parts[F.col("mask")])).select(
+        F.col("mask").bitwiseOR(F.col("part")).alias("mask"),
+        F.col("value").bitwiseOR(F.col("bits").bitwiseAND(F.col("part"))).alias("value"), "bits")
+
+
+def fingerprint_links(bits: DataFrame, max_bits: int = MAX_BITS, crowd: int = CROWD) -> DataFrame:
+    """All pairs ``a, b`` of fingerprints within ``max_bits`` of one another, each once.
+
+    ``bits`` has distinct values. A value that more than ``crowd`` fingerprints share is cut further.
     """
-    if max_bits % 2:
-        raise ValueError("max_bits must be even")
-    smallest = F.min("bits").over(Window.partitionBy("value"))
-    met = _ball(bits, max_bits // 2).select("bits", smallest.alias("low"))
-    near = F.bit_count(F.col("bits").bitwiseXOR(F.col("low"))) <= max_bits
-    return met.where("bits <> low").where(near).select(F.col("low").alias("a"), F.col("bits").alias("b"))
+    if not 0 <= max_bits < LEAST_BITS:
+        raise ValueError(f"max_bits must be from 0 to {LEAST_BITS - 1}")
+    masks = _cut(ALL, max_bits // 2 + 1)
+    entries, searches = _entries(bits, masks, ball=False), _entries(bits, masks, ball=True)
+    key, found = ["mask", "value"], []
+    while True:
+        crowded = stored(entries.groupBy(*key).count().where(
+            (F.col("count") > crowd) & (F.bit_count("mask") < 64 - LEAST_BITS)).select(*key), "crowded")
+        # only masks with a crowded value, of the few that there are
+        masks = [r["mask"] & ALL for r in crowded.select("mask").distinct().collect()]
+        calm = entries.join(crowded, key, "left_anti") if masks else entries
+        pairs = searches.join(calm.withColumnRenamed("bits", "other"), key).where(
+            (F.col("bits") != F.col("other")) & (F.bit_count(F.col("bits").bitwiseXOR(F.col("other"))) <= max_bits))
+        found.append(pairs.select(F.least("bits", "other").alias("a"), F.greatest("bits", "other").alias("b")))
+        if not masks:
+            return reduce(DataFrame.union, found).distinct()
+        finer = {m: _cut(ALL & ~m, max_bits + 1) for m in masks}
+        entries, searches = (stored(_cut_further(d.join(crowded, key, "left_semi"), finer), "crowded")
+                             for d in (entries, searches))
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS,

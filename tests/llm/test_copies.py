@@ -2,6 +2,7 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -67,20 +68,26 @@ def test_near_copies(odd_docs, no_docs):
     assert near_copies(no_docs).collect() == []
 
 
-def test_fingerprint_links_join_the_same_as_all_pairs(spark):
-    rng = random.Random(4)
-    values = {rng.getrandbits(63) for _ in range(15)}
-    for _ in range(45):  # chains of neighbours one to three bits apart
+@pytest.mark.parametrize("max_bits, crowd", [(0, 1024), (2, 1024), (2, 8), (3, 40)])
+def test_fingerprint_links_are_all_near_pairs(spark, max_bits, crowd):
+    rng = random.Random(max_bits)
+    values = {rng.getrandbits(64) for _ in range(15)} | {0, (1 << 64) - 1}
+    for _ in range(120):  # chains of neighbours a few bits apart
         v = rng.choice(sorted(values))
-        for b in rng.sample(range(63), rng.randint(1, 3)):
+        for b in rng.sample(range(64), rng.randint(1, max_bits + 1)):
             v ^= 1 << b
         values.add(v)
-    want = joined(sorted(values), lambda a, b: (a ^ b).bit_count() <= 2)
-    links = fingerprint_links(spark.createDataFrame([(v,) for v in values], "bits long"))
-    got = {r["node"]: r["root"] for r in components(links).collect()}
-    assert {v: got.get(v, v) for v in values} == want
+    shared = rng.getrandbits(32)  # many fingerprints with the same lower half
+    values |= {rng.getrandbits(14) << 32 | shared for _ in range(100)}
+    signed = sorted(v - (1 << 64) if v >> 63 else v for v in values)
+    want = sorted((a, b) for a, b in combinations(signed, 2) if ((a ^ b) & (1 << 64) - 1).bit_count() <= max_bits)
+    links = fingerprint_links(spark.createDataFrame([(v,) for v in signed], "bits long"), max_bits, crowd)
+    assert sorted(map(tuple, links.collect())) == want
+
+
+def test_fingerprint_links_refuse_long_distances(spark):
     with pytest.raises(ValueError):
-        fingerprint_links(links, 3)
+        fingerprint_links(spark.range(1).toDF("bits"), 12)
 
 
 def test_components_of_a_long_chain(spark):

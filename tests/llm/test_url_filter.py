@@ -4,7 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starmart.llm.url_filter import RULES, build_cascade, Cascade, judge_urls
+from starmart.llm.url_filter import RULES, Cascade, build_cascade, judge_urls, key_table, unwanted_hosts
 
 URLS = [
     None, "", "no scheme.org/x", "http://Example.ORG/es/a", "https://a.example.org/es/", "http://example.org/en/12?q#f",
@@ -37,9 +37,22 @@ def test_verdicts(spark):
     assert judge_urls(pages.where("false"), listed).collect() == []
 
 
+def test_long_lists_are_split(spark):
+    pages = spark.createDataFrame(list(enumerate(URLS)), "page_id long, url string")
+    listed = spark.createDataFrame([("bad.net",), ("sub.bad.net",), ("nowhere.net",)], "host string")
+    got = {r["page_id"]: tuple(r)[1:] for r in judge_urls(pages, listed, max_level_bytes=8).collect()}  # five keys a level
+    assert got == {i: expected(u, {"bad.net", "sub.bad.net"}) for i, u in enumerate(URLS)}
+
+
+def test_unwanted_words_are_whole_parts_of_a_name(spark):
+    hosts = ["alphabets.net", "free-bets.net", "casino.com", "downloads-x.org", "a.ads-x.org", "spamalot.net"]
+    pages = spark.createDataFrame([(f"http://{h}/casino",) for h in hosts] + [(None,)], "url string")
+    assert {r["host"] for r in unwanted_hosts(pages).collect()} == {"free-bets.net", "casino.com", "a.ads-x.org"}
+
+
 def test_cascade_is_exact_for_its_universe(spark):
     universe = spark.range(20000).selectExpr("cast(id as string) key")
-    cascade = build_cascade(universe.where("key % 7 = 0"), universe)
+    cascade = build_cascade(key_table(universe.where("key % 7 = 0"), universe))
     keys = universe.selectExpr("cast(key as long) id", "xxhash64(key) a", "xxhash64(1, key) b").toPandas()
     assert len(cascade.levels) > 1
     assert (cascade.listed(keys["a"].to_numpy(), keys["b"].to_numpy()) == (keys["id"] % 7 == 0)).all()

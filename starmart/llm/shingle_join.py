@@ -80,8 +80,9 @@ def described(docs: DataFrame, id_col: str, text_col: str, width: int, percent:
             hashes, ends = shingle_sets(batch.column("text"), width)
             a, b = ends[:-1], ends[1:]
             size, most = b - a, lacking(b - a, percent)
+            linkable = size * (100 - percent) >= percent  # at least with itself and one token more
             keys = [RunHashes(values).of(a, b).view(np.int64) for values in (hashes, mixed(hashes + np.uint64(7)))]
-            low = _lists(hashes, a, a + np.where(most > 0, np.minimum(size, most + most // 2 + 1), 0))
+            low = _lists(hashes, a, a + np.where(linkable, np.minimum(size, most + most // 2 + 1), 0))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(size, pa.int64()), *map(pa.array, keys), low],
                 names=["doc_id", "text_key", "size", "k1", "k2", "low"])

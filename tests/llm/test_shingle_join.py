@@ -65,6 +65,15 @@ def test_join_equals_comparing_all_pairs(spark, odd_docs, classes):
     assert len({c for _, _, c in want}) < len(want) - 50
 
 
+@pytest.mark.parametrize("percent", [85, 90, 95])
+def test_short_texts_link_with_one_shingle_more(spark, percent):
+    """Every text made up here is the start of a longer one, so each size meets the sizes next to it."""
+    rows = [(100 * family + n, " ".join(f"w{family}x{i}" for i in range(n)))
+            for family, sizes in enumerate([range(1, 40), *([n, n + 1] for n in range(3, 25))]) for n in sizes]
+    found = shingle_join(spark.createDataFrame(rows, "doc_id long, text string"), percent=percent)
+    assert {tuple(r) for r in found.collect()} == plain_join(rows, percent)
+
+
 def test_empty_table_and_null_ids(spark, no_docs):
     assert shingle_join(no_docs).collect() == []
     rows = [(None, "one two three four five"), (3, "one two three four five"), (None, None)]

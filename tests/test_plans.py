@@ -37,3 +37,8 @@ def test_report_scan_reads_only_needed_columns(spark, sf0001):
                   or ln.startswith("ReadSchema: struct<OrderId:bigint,ProductId")]
     assert lines_scan and all("ExtractedAt" not in ln for ln in lines_scan)
     assert "PushedFilters: [IsNotNull(OrderId), IsNotNull(ProductId)]" in plan
+
+
+def test_supplier_sums_do_not_sort_the_lines(spark, sf0001):
+    steps = [step for step in _plan(sales.run_supplier_revenue(spark, sf0001)).split("\n\n") if "partial_sum(Quantity" in step]
+    assert steps and all(") HashAggregate" in step for step in steps)

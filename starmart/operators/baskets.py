@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from starmart.operators.current import current_lines
 
 
+# A task counts the pairs of its baskets in memory, so the number of tasks follows the number of items.
+ITEMS_PER_TASK = 500_000
+
+
 def basket_items(order_lines: DataFrame) -> DataFrame:
     """Distinct ``basket, item`` of all orders, written once; lines without an order form one basket."""
     lines = current_lines(order_lines).where(F.col("ProductId").isNotNull() & (F.col("Quantity") > 0))
@@ -32,7 +36,8 @@ def frequent_items(items: DataFrame, min_orders: int) -> DataFrame:
 
 def _pairs_in_baskets(items: DataFrame, min_orders: int) -> DataFrame:
     """``basket, a, b`` with a < b, both frequent."""
-    kept = items.join(frequent_items(items, min_orders).select("item"), "item")
+    parts = max(1, math.ceil(items.count() / ITEMS_PER_TASK))
+    kept = items.join(frequent_items(items, min_orders).select("item"), "item").repartition(parts, "basket")
     a, b = (kept.select("basket", F.col("item").alias(n)) for n in ("a", "b"))
     return a.join(b, "basket").where("a < b")
 

@@ -2,7 +2,9 @@
 
 import pytest
 from oracle import assert_same_rows, duck
+from pyspark.sql import functions as F
 
+from starmart.operators import baskets
 from starmart.plans import approx as A
 from starmart.plans import mining as M
 
@@ -14,6 +16,13 @@ def test_mining_matches_brute_force(spark, name, which, sf001, odd):
     assert_same_rows(getattr(M, f"run_{name}")(spark, src), duck(src), getattr(M, f"{name.upper()}_SQL"))
 
 
+def test_baskets_spread_over_more_tasks_as_items_grow(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "ITEMS_PER_TASK", 10)
+    items = spark.range(120).selectExpr("struct(id div 3 AS OrderId) AS basket", "id % 3 AS item")
+    pairs = baskets._pairs_in_baskets(items, 1).select("a", "b", F.spark_partition_id().alias("task")).collect()
+    assert len(pairs) == 120 and len({r.task for r in pairs}) > 4
+
+
 def test_distinct_customers_within_five_percent(spark, sf001):
     got = {(r.rok, r.mesiac): r.customers for r in A.run_approx_distinct_customers_by_month(spark, sf001).collect()}
     exact = dict(((r[0], r[1]), r[2]) for r in duck(sf001).execute(

@@ -16,15 +16,17 @@ from starmart.sources.landing import DETAIL_FIELDS, load_continue
 from starmart.streaming.commits import BatchCommitLog
 from starmart.streaming.lines import run_to_end
 
+FILES_PER_TRIGGER = 64
 GOOD_SCHEMA = "FileName string, LineNo bigint, OrderDetailId bigint, OrderId bigint, ProductId bigint, Quantity int"
 REJECT_SCHEMA = "FileName string, LineNo bigint, Line string, reason string"
 
 
-def landed_file_lines(spark: SparkSession, landing_root: str, prefix: str, files_per_trigger: int = 1) -> DataFrame:
+def landed_file_lines(spark: SparkSession, landing_root: str, prefix: str,
+                      files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """A stream of (FileName, LineNo, Line) for new ``<prefix>_*.csv`` files under ``landing_root``.
 
     Each file is read whole and split into numbered lines; FileName is the
-    path relative to ``landing_root``.
+    path relative to ``landing_root``. A micro-batch reads many files side by side.
     """
     base = re.escape(landing_root.rstrip("/").rsplit("/", 1)[-1])
     files = (

@@ -1,6 +1,7 @@
 """The whole load: rerunnable with equal results, staging dropped, and the scheduled refresh."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -88,3 +89,12 @@ def test_reports_over_published_tables_equal_weighted_reports(spark, sf0001, tmp
     weighted = dashboard.dashboard(star.star_from_sources(spark, sf0001))
     for name, df in weighted.items():
         assert [tuple(r) for r in published[name].collect()] == [tuple(r) for r in df.collect()], name
+
+
+def test_runs_of_calendar_keys_take_little_space(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"), database="calendar_keys")
+    rows = spark.range(1_000_000).selectExpr("id div 1000 AS order_id", "id + 7 AS date_id", "CAST(3 AS DECIMAL(21,0)) AS total_price")
+    path = store.write_version(rows, "fact")
+    assert sum(f.stat().st_size for f in Path(path).glob("part-*")) < 100_000
+    assert _content(spark.read.parquet(path).selectExpr("count(*)", "sum(date_id)", "sum(total_price)")) == _content(
+        rows.selectExpr("count(*)", "sum(date_id)", "sum(total_price)"))

@@ -109,6 +109,17 @@ def test_recommendations_count_every_shared_order(spark):
         assert got == {c: v for c, v in want.items() if v}
 
 
+def test_scores_are_added_up_for_one_customer_at_a_time(spark):
+    # Made-up products: 1 and 2 are both like 3 and 4, and customer 8 has 4 already. Product 9 is like nothing.
+    owned = spark.createDataFrame([(7, [1, 2, 9]), (8, [4, 1]), (9, [9])], "customer_id long, items array<long>")
+    pairs = spark.createDataFrame(
+        [(1, 3, 0.25), (2, 3, 0.5), (1, 4, 0.75), (1, 5, 2.0 ** -10), (2, 1, 0.9), (4, 3, 0.125)],
+        "item long, product_id long, similarity double")
+    best = lambda k: sorted(map(tuple, M._best_of_pairs(owned, pairs, k).collect()))
+    assert best(3) == [(7, 3, 0.75), (7, 4, 0.75), (7, 5, 0.000976563), (8, 3, 0.375), (8, 5, 0.000976563)]
+    assert best(1) == [(7, 3, 0.75), (8, 3, 0.375)]
+
+
 def test_sampled_revenue_is_near_the_whole(spark, sf001):
     from starmart.plans import sales
 

@@ -98,3 +98,19 @@ def test_runs_of_calendar_keys_take_little_space(spark, tmp_path):
     assert sum(f.stat().st_size for f in Path(path).glob("part-*")) < 100_000
     assert _content(spark.read.parquet(path).selectExpr("count(*)", "sum(date_id)", "sum(total_price)")) == _content(
         rows.selectExpr("count(*)", "sum(date_id)", "sum(total_price)"))
+
+
+def test_runs_of_calendar_keys_are_written_in_full(spark, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path / "a store"), database="key_runs")
+    runs = spark.range(3000).selectExpr(
+        "id AS order_id", "id * 1000 AS date_id", "IF(id % 7 = 0, NULL, CAST(id AS INT)) AS quantity",
+        "IF(id % 5 = 0, NULL, CAST(-id AS DECIMAL(21,0))) AS total_price", "id % 1000 + 1 AS _run")
+    rows = runs.selectExpr("order_id", "explode(sequence(date_id, date_id + _run - 1)) AS date_id", "quantity", "total_price")
+    written = spark.read.parquet(store.write_version(runs, "fact"))
+    assert written.dtypes == rows.dtypes and written.count() == rows.count() == 1_501_500
+    assert written.exceptAll(rows).isEmpty()
+    none = spark.read.parquet(store.write_version(runs.where("order_id < 0"), "fact"))
+    assert none.dtypes == rows.dtypes and none.isEmpty()
+    # a folder that only Spark can write to
+    monkeypatch.setattr("starmart.sources.store.can_write", lambda path: False)
+    assert spark.read.parquet(store.write_version(runs, "fact")).exceptAll(rows).isEmpty()

@@ -114,3 +114,8 @@ def test_runs_of_calendar_keys_are_written_in_full(spark, tmp_path, monkeypatch)
     # a folder that only Spark can write to
     monkeypatch.setattr("starmart.sources.store.can_write", lambda path: False)
     assert spark.read.parquet(store.write_version(runs, "fact")).exceptAll(rows).isEmpty()
+
+
+def test_order_grain_fact_is_handed_over_once_a_line(spark, sf0001):
+    lazy = star.star_from_sources(spark, sf0001)
+    assert lazy.tables(stored=True)["fact_orderdetails"].count() == lazy.facts.count() < lazy.fact_table().count()

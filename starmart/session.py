@@ -4,8 +4,8 @@
 shuffle partitions targets about ``partition_bytes`` per partition and
 adaptive execution coalesces small ones and splits skewed join partitions at
 run time. Broadcasts stay under a fixed size limit that adaptive execution
-checks against measured sizes. Streaming state (one entry per order line for
-upserts and dedup) goes to the RocksDB state store, which spills to disk.
+checks against measured sizes. Streaming state (such as the versions of every
+order line) goes to the RocksDB state store, which spills to disk.
 """
 
 from __future__ import annotations
